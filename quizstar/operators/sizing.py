@@ -1,0 +1,23 @@
+"""Broadcast a join side only after its size has been measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it shuffled.
+
+    The count runs with a ``limit`` so a large input stops early. Dimension-sized
+    lookup tables pass the check; anything that grows past the bound falls back to a
+    shuffled join (with adaptive skew handling) instead of flooding executors.
+    ``spark.quizstar.broadcastMaxRows`` sets the bound.
+    """
+    if max_rows is None:
+        conf = df.sparkSession.conf.get("spark.quizstar.broadcastMaxRows", None)
+        max_rows = int(conf) if conf else DEFAULT_MAX_BROADCAST_ROWS
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
