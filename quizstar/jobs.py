@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizstar.plans import loads, reports
+from quizstar.plans import catalog, checks, loads, reports
 from quizstar.plans.warehouse import history_warehouse
 from quizstar.session import fresh_location
 from quizstar.sources.tables import read_source, source_tables
@@ -156,3 +156,116 @@ def student_course_progress(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_score_quantiles(history_warehouse(spark, source_dir))
+
+
+# ---------------------------------------------------------------- source reports
+
+def course_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.course_catalog(
+        _src(spark, source_dir, "course"), _src(spark, source_dir, "category"), _src(spark, source_dir, "instructor")
+    )
+
+
+def enrollment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.enrollment_counts(_src(spark, source_dir, "course"), _src(spark, source_dir, "enrollment"))
+
+
+def course_skills(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.course_skills(
+        _src(spark, source_dir, "course"), _src(spark, source_dir, "course_skill_tag"), _src(spark, source_dir, "skill")
+    )
+
+
+def enrollment_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.enrollment_conversion(source_tables(spark, source_dir))
+
+
+def attempts_without_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.attempts_without_enrollment(source_tables(spark, source_dir))
+
+
+def top_quizzes_by_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.top_quizzes_by_attempts(_src(spark, source_dir, "quiz_attempt"), _src(spark, source_dir, "quiz"))
+
+
+def instructor_course_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.instructor_course_load(
+        _src(spark, source_dir, "instructor"), _src(spark, source_dir, "course"), _src(spark, source_dir, "course_module")
+    )
+
+
+def cohort_activity_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.cohort_activity_matrix(_src(spark, source_dir, "student"), _src(spark, source_dir, "quiz_attempt"))
+
+
+def first_pass_attempt(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.first_pass_attempt(_src(spark, source_dir, "quiz_attempt"))
+
+
+def module_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.module_dropoff(source_tables(spark, source_dir))
+
+
+def approx_distinct_students_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.approx_distinct_students_per_course(source_tables(spark, source_dir))
+
+
+def approx_heavy_quizzes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.approx_heavy_quizzes(_src(spark, source_dir, "quiz_attempt"))
+
+
+def snapshot_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.snapshot_change_counts(_src(spark, source_dir, "course_snapshot"))
+
+
+def student_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.student_name_clusters(_src(spark, source_dir, "student"))
+
+
+# ---------------------------------------------------------------- checks
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_primary_keys(history_warehouse(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_foreign_keys(history_warehouse(spark, source_dir))
+
+
+def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_columns(history_warehouse(spark, source_dir))
+
+
+def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.profile_tables(source_tables(spark, source_dir))
+
+
+def reconcile_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.reconcile_fact(source_tables(spark, source_dir), history_warehouse(spark, source_dir).dim_course)
+
+
+def audit_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.audit_scd2(history_warehouse(spark, source_dir).dim_course)
+
+
+def source_orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.source_orphan_check(source_tables(spark, source_dir))
+
+
+def duplicate_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.duplicate_attempts(_src(spark, source_dir, "quiz_attempt"))
+
+
+def dedup_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the attempt feed with each attempt once and return the written table."""
+    location = fresh_location(spark, "quiz_attempt_unique")
+    catalog.unique_attempts(_src(spark, source_dir, "quiz_attempt")).write.parquet(location)
+    return spark.read.parquet(location)
+
+
+def attempt_number_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.attempt_number_gaps(_src(spark, source_dir, "quiz_attempt"))
+
+
+def attempt_date_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.attempt_date_anomalies(_src(spark, source_dir, "quiz_attempt"), _src(spark, source_dir, "student"))
