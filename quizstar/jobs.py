@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizstar.plans import catalog, checks, loads, reports
+from quizstar.plans import catalog, checks, full_load, loads, models, reports
 from quizstar.plans.warehouse import history_warehouse
 from quizstar.session import fresh_location
 from quizstar.sources.tables import read_source, source_tables
@@ -269,3 +269,38 @@ def attempt_number_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attempt_date_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.attempt_date_anomalies(_src(spark, source_dir, "quiz_attempt"), _src(spark, source_dir, "student"))
+
+
+# ---------------------------------------------------------------- publishing loads
+
+def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a first full load under a fresh warehouse root; returns row counts."""
+    return full_load.warehouse_full_load(source_tables(spark, source_dir), fresh_location(spark, "warehouse"))
+
+
+def warehouse_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stop a full load after three of six tables, then restart it to completion."""
+    return full_load.restart_after_stop(source_tables(spark, source_dir), fresh_location(spark, "warehouse"))
+
+
+# ---------------------------------------------------------------- models
+
+def quiz_ability_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.quiz_ability_difficulty(history_warehouse(spark, source_dir))
+
+
+def pass_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.pass_predictor(history_warehouse(spark, source_dir), fresh_location(spark, "models/pass_predictor"))
+
+
+def retry_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.retry_predictor(history_warehouse(spark, source_dir), fresh_location(spark, "models/retry_predictor"))
+
+
+def course_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = source_tables(spark, source_dir)
+    return models.course_recommendations(src.enrollment, src.quiz_attempt, src.quiz, src.course_module, src.course)
+
+
+def student_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.student_segments(_src(spark, source_dir, "student"), _src(spark, source_dir, "quiz_attempt"))

@@ -18,7 +18,7 @@ from quizstar.operators.keys import surrogate_keys
 from quizstar.operators.scd1 import assert_unique, scd1_upsert
 from quizstar.operators.scd2 import DEFAULT_INITIAL_DATE, scd2_merge
 from quizstar.operators.sizing import broadcast_if_small
-from quizstar.session import checkpoint_dir
+from quizstar.session import materialize
 
 PASS_MARK = 60
 
@@ -100,7 +100,7 @@ def load_dim_course(
 ) -> tuple[DataFrame, int]:
     """One Type 2 load of the course dimension, versioned on price, title and category.
 
-    Returns the checkpointed dimension (its keys are fixed from here on) and the next
+    Returns the dimension, written to shared storage so its keys are fixed, and the next
     free course_key.
     """
     run_date = run_date or dt.date.today()
@@ -108,11 +108,10 @@ def load_dim_course(
         prev, course_source(course, category), ["course_id"], COURSE_TRACKED,
         run_date=run_date, initial_date=initial_date, key_col="course_key", next_key=next_key,
     )
-    checkpoint_dir(merged.sparkSession)
-    # Hash-partition by the business key before fixing the result: the union of
-    # history, kept and new rows would otherwise add up partitions run after run, and
-    # the checkpoint keeps this partitioning for the next run's join on course_id.
-    fixed = merged.select(*DIM_COURSE_COLUMNS).repartition("course_id").checkpoint(eager=True)
+    # Hash-partition by the business key before writing: the union of history, kept
+    # and new rows would otherwise add up partitions run after run. The written table
+    # fixes the keys and starts the next run from a fresh plan.
+    fixed = materialize(merged.select(*DIM_COURSE_COLUMNS).repartition("course_id"), "dim_course_runs")
     return fixed, nxt
 
 
@@ -131,7 +130,7 @@ def course_history_replay(
 
     Starting from an empty dimension, each distinct ``snapshot_date`` ``d`` (ascending)
     is one load with ``run_date = d``; repeated identical rows count once. The
-    dimension is checkpointed after every run so keys of earlier runs never move.
+    dimension is written after every run so keys of earlier runs never move.
     """
     dim: DataFrame | None = None
     next_key = 1

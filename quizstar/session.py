@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -44,3 +44,17 @@ def work_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, kind: str) -> str:
     """A new, never used folder name for one run of a job."""
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` to a fresh folder on shared storage and return a reader of it.
+
+    Unlike ``checkpoint()``, which keeps the originating logical plan attached, the
+    re-read table starts a new plan. Iterative jobs that feed a state back into the
+    next step twice (history and current rows, or two parameter blocks) need this,
+    or each step's plan would double in size.
+    """
+    spark = df.sparkSession
+    location = fresh_location(spark, kind)
+    df.write.parquet(location)
+    return spark.read.parquet(location)
