@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quizstar.plans import catalog, checks, full_load, loads, models, reports
 from quizstar.plans.warehouse import history_warehouse
 from quizstar.session import fresh_location
+from quizstar.streaming import attempts as streams
 from quizstar.sources.tables import read_source, source_tables
 
 
@@ -304,3 +305,42 @@ def course_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def student_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.student_segments(_src(spark, source_dir, "student"), _src(spark, source_dir, "quiz_attempt"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = source_dir.rstrip("/")
+    return streams.attempt_feed(spark, f"{base}/quiz_attempt.parque[t]", base_path=base)
+
+
+def _paths(spark: SparkSession, name: str) -> streams.StreamPaths:
+    root = fresh_location(spark, f"streams/{name}")
+    return streams.StreamPaths(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
+
+
+def _static_path(spark: SparkSession, source_dir: str):
+    src = source_tables(spark, source_dir)
+    return src.quiz, src.course_module, src.course, history_warehouse(spark, source_dir).dim_course
+
+
+def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_fact_append(_feed(spark, source_dir), *_static_path(spark, source_dir),
+                                      _paths(spark, "fact_append"))
+
+
+def stream_category_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_category_pass_rate(_feed(spark, source_dir), *_static_path(spark, source_dir),
+                                             _paths(spark, "category_pass_rate"))
+
+
+def stream_daily_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_daily_attempts(_feed(spark, source_dir), _paths(spark, "daily_attempts"))
+
+
+def stream_dedup_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_dedup_attempts(_feed(spark, source_dir), _paths(spark, "dedup_attempts"))
+
+
+def stream_student_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_student_sessions(_feed(spark, source_dir), _paths(spark, "student_sessions"))

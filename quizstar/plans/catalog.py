@@ -7,12 +7,17 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quizstar.functions.dates import cohort_label
 from quizstar.functions.exact import exact_pct, exact_ratio
 from quizstar.sources.tables import SourceTables
+from quizstar.session import ship_code_by_value
 
-_N = F.count(F.lit(1))
+ship_code_by_value()
+
+def _n():
+    return F.count(F.lit(1))
 
 
 def course_catalog(course: DataFrame, category: DataFrame, instructor: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def course_catalog(course: DataFrame, category: DataFrame, instructor: DataFrame
 def enrollment_counts(course: DataFrame, enrollment: DataFrame) -> DataFrame:
     """Enrollments per course, zero included, largest first (courses told apart by id)."""
     per = enrollment.where(F.col("course_id").isNotNull()).groupBy("course_id").agg(
-        _N.alias("total_enrollments")
+        _n().alias("total_enrollments")
     )
     return (
         course.select("course_id", "title")
@@ -73,7 +78,7 @@ def enrollment_conversion(src: SourceTables) -> DataFrame:
     )
     flagged = enrolled.join(attempted.withColumn("_hit", F.lit(1)), ["student_id", "course_id"], "left")
     per = flagged.groupBy("course_id").agg(
-        _N.alias("enrolled_students"), F.count("_hit").alias("converted_students")
+        _n().alias("enrolled_students"), F.count("_hit").alias("converted_students")
     )
     return (
         src.course.select("course_id")
@@ -101,7 +106,7 @@ def attempts_without_enrollment(src: SourceTables) -> DataFrame:
     )
     path = quiz_courses(src.quiz, src.course_module).join(src.course.select("course_id"), "course_id", "left_semi")
     attempts = unique_attempts(src.quiz_attempt).select("student_id", "quiz_id").join(path, "quiz_id")
-    per_pair = attempts.groupBy("student_id", "course_id").agg(_N.alias("n"))
+    per_pair = attempts.groupBy("student_id", "course_id").agg(_n().alias("n"))
     return (
         per_pair.join(enrolled, ["student_id", "course_id"], "left")
         .groupBy("course_id")
@@ -117,7 +122,7 @@ def attempts_without_enrollment(src: SourceTables) -> DataFrame:
 
 def top_quizzes_by_attempts(quiz_attempt: DataFrame, quiz: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most attempted known quizzes and their share of all unique attempts."""
-    per = unique_attempts(quiz_attempt).groupBy("quiz_id").agg(_N.alias("attempts"))
+    per = unique_attempts(quiz_attempt).groupBy("quiz_id").agg(_n().alias("attempts"))
     total = F.sum("attempts").over(Window.partitionBy())
     shares = per.select("quiz_id", "attempts", total.alias("total"))
     return (
@@ -139,7 +144,7 @@ def instructor_course_load(instructor: DataFrame, course: DataFrame, course_modu
         .join(published, "course_id", "left")
         .groupBy("instructor_id")
         .agg(
-            _N.alias("courses"),
+            _n().alias("courses"),
             F.count("_pub").alias("published_courses"),
             F.sum((F.col("price") * 100).cast("decimal(38,0)")).alias("cents"),
         )
@@ -172,13 +177,13 @@ def cohort_activity_matrix(student: DataFrame, quiz_attempt: DataFrame) -> DataF
         "student_id", cohort_label("signup_date").alias("signup_cohort"),
         (F.year("signup_date") * 12 + F.month("signup_date")).alias("sm"),
     )
-    sizes = students.groupBy("signup_cohort").agg(_N.alias("cohort_size"))
+    sizes = students.groupBy("signup_cohort").agg(_n().alias("cohort_size"))
     cells = (
         active.join(students, "student_id")
         .select("signup_cohort", (F.col("m") - F.col("sm")).cast("int").alias("months_since_signup"))
         .where(F.col("months_since_signup") >= 0)
         .groupBy("signup_cohort", "months_since_signup")
-        .agg(_N.alias("active_students"))
+        .agg(_n().alias("active_students"))
     )
     return (
         cells.join(sizes, "signup_cohort")
@@ -231,7 +236,7 @@ def module_dropoff(src: SourceTables) -> DataFrame:
         src.quiz_attempt.select("student_id", "quiz_id").distinct()
         .join(quiz_pos, "quiz_id")
         .select("course_id", "sequence", "student_id").distinct()
-        .groupBy("course_id", "sequence").agg(_N.alias("students"))
+        .groupBy("course_id", "sequence").agg(_n().alias("students"))
     )
     first = F.first("students").over(Window.partitionBy("course_id").orderBy("sequence"))
     return reached.select(
@@ -268,7 +273,7 @@ def approx_heavy_quizzes(quiz_attempt: DataFrame, share_pct: int = HEAVY_SHARE_P
     third of the feed costs one partial count per task; the counts are exact, which
     is within any error bound.
     """
-    per = quiz_attempt.groupBy("quiz_id").agg(_N.alias("n"))
+    per = quiz_attempt.groupBy("quiz_id").agg(_n().alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     return (
         per.select("quiz_id", "n", total.alias("total"))
@@ -299,7 +304,7 @@ def snapshot_change_counts(course_snapshot: DataFrame) -> DataFrame:
         same.alias("same"),
     )
     here = marked.groupBy("idx").agg(
-        _N.alias("courses"),
+        _n().alias("courses"),
         F.sum(F.when(F.col("prev_idx").isNull(), 1).otherwise(0)).alias("new_courses"),
         F.sum(F.when(F.col("prev_idx") < F.col("idx") - 1, 1).otherwise(0)).alias("returned_courses"),
         F.sum(F.when((F.col("prev_idx") == F.col("idx") - 1) & ~F.col("same"), 1).otherwise(0)).alias(
@@ -309,7 +314,7 @@ def snapshot_change_counts(course_snapshot: DataFrame) -> DataFrame:
     gone = (
         marked.where(F.col("next_idx").isNull() | (F.col("next_idx") > F.col("idx") + 1))
         .groupBy((F.col("idx") + 1).alias("idx"))
-        .agg(_N.alias("missing_courses"))
+        .agg(_n().alias("missing_courses"))
     )
     return (
         idx.where(F.col("idx") > 1)
@@ -324,7 +329,7 @@ def snapshot_change_counts(course_snapshot: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalise_name(names: pd.Series) -> pd.Series:
     """NFC, trimmed, inner white space collapsed to one space, full Unicode lower case."""
     def one(s):

@@ -16,7 +16,8 @@ from quizstar.plans.catalog import unique_attempts
 from quizstar.plans.warehouse import Warehouse
 from quizstar.sources.tables import SOURCE_NOT_NULL, SOURCE_SCHEMAS, SourceTables
 
-_N = F.count(F.lit(1))
+def _n():
+    return F.count(F.lit(1))
 
 PRIMARY_KEYS = {
     "dim_student": "student_key",
@@ -71,7 +72,7 @@ def check_primary_keys(wh: Warehouse) -> DataFrame:
     frames = []
     tables = wh.as_dict()
     for table, key in PRIMARY_KEYS.items():
-        per = tables[table].groupBy(key).agg(_N.alias("k"))
+        per = tables[table].groupBy(key).agg(_n().alias("k"))
         agg = per.agg(
             F.sum(F.when(F.col(key).isNull(), F.col("k")).when(F.col("k") > 1, F.col("k") - 1).otherwise(0))
             .alias("primary_key")
@@ -87,7 +88,7 @@ def check_foreign_keys(wh: Warehouse) -> DataFrame:
     frames = []
     for col, dim in FOREIGN_KEYS.items():
         parents = tables[dim].select(F.col(PRIMARY_KEYS[dim]).alias(col)).distinct().withColumn("_p", F.lit(1))
-        per = fact.groupBy(col).agg(_N.alias("k")).join(parents, col, "left")
+        per = fact.groupBy(col).agg(_n().alias("k")).join(parents, col, "left")
         agg = per.agg(F.sum(F.when(F.col("_p").isNull(), F.col("k")).otherwise(0)).alias(f"fk_{dim}"))
         frames.append(_unpivot(agg, "fact_quiz_attempt", [f"fk_{dim}"]))
     return _union(frames)
@@ -131,7 +132,7 @@ def profile_tables(src: SourceTables) -> DataFrame:
     for table, df in src.as_dict().items():
         schema = SOURCE_SCHEMAS[table]
         cols = [f.name for f in schema.fields]
-        agg = df.agg(_N.alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        agg = df.agg(_n().alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         entries = F.array(*[
             F.struct(
                 F.lit(i + 1).alias("ordinal_position"), F.lit(f.name).alias("column_name"),
@@ -160,7 +161,7 @@ def reconcile_fact(src: SourceTables, dim_course: DataFrame) -> DataFrame:
     Attempts are first counted per (quiz_id, date); the quiz path and the number of
     course versions valid on that date are resolved once per such pair.
     """
-    per = src.quiz_attempt.groupBy("quiz_id", F.to_date("attempt_date").alias("d")).agg(_N.alias("k"))
+    per = src.quiz_attempt.groupBy("quiz_id", F.to_date("attempt_date").alias("d")).agg(_n().alias("k"))
     path = (
         src.quiz.select("quiz_id", "module_id")
         .join(src.course_module.select("module_id", "course_id", F.lit(1).alias("_m")), "module_id", "left")
@@ -256,7 +257,7 @@ def source_orphan_check(src: SourceTables) -> DataFrame:
     tables = src.as_dict()
     frames = []
     for child, ccol, parent, pcol in SOURCE_RELATIONS:
-        refs = tables[child].groupBy(F.col(ccol).alias("_ref")).agg(_N.alias("k"))
+        refs = tables[child].groupBy(F.col(ccol).alias("_ref")).agg(_n().alias("k"))
         parents = tables[parent].select(F.col(pcol).alias("_ref")).distinct().withColumn("_p", F.lit(1))
         agg = refs.join(parents, "_ref", "left").agg(
             F.sum("k").alias("child_rows"),
@@ -275,7 +276,7 @@ def source_orphan_check(src: SourceTables) -> DataFrame:
 def duplicate_attempts(quiz_attempt: DataFrame) -> DataFrame:
     """attempt_ids delivered more than once and their number of copies."""
     return (
-        quiz_attempt.groupBy("attempt_id").agg(_N.alias("copies"))
+        quiz_attempt.groupBy("attempt_id").agg(_n().alias("copies"))
         .where(F.col("copies") > 1)
         .select("attempt_id", F.col("copies").cast("long").alias("copies"))
         .orderBy("attempt_id")
@@ -291,7 +292,7 @@ def attempt_number_gaps(quiz_attempt: DataFrame) -> DataFrame:
         .dropDuplicates(["student_id", "quiz_id", "attempt_id"])
     )
     per = rows.groupBy(*pair).agg(
-        _N.alias("attempts"), F.min("attempt_number").alias("min_number"),
+        _n().alias("attempts"), F.min("attempt_number").alias("min_number"),
         F.max("attempt_number").alias("max_number"),
         F.countDistinct("attempt_number").alias("distinct_numbers"),
     )
@@ -312,7 +313,7 @@ DATE_ANOMALIES = ("null_date", "before_initial_date", "before_signup", "unknown_
 def attempt_date_anomalies(quiz_attempt: DataFrame, student: DataFrame, initial_date: str = "2000-01-01") -> DataFrame:
     """Classify unique attempts: missing date, before the initial date or signup, unknown student."""
     per = unique_attempts(quiz_attempt).groupBy("student_id", F.to_date("attempt_date").alias("d")).agg(
-        _N.alias("k")
+        _n().alias("k")
     )
     joined = per.join(student.select("student_id", "signup_date", F.lit(1).alias("_s")), "student_id", "left")
     cls = (

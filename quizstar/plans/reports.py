@@ -18,7 +18,8 @@ from quizstar.plans.warehouse import Warehouse
 ALL_CATEGORIES = "ALL CATEGORIES"
 ALL_QUARTERS = "ALL QUARTERS"
 
-_N = F.count(F.lit(1))
+def _n():
+    return F.count(F.lit(1))
 
 
 def _wide(c):
@@ -32,7 +33,7 @@ def unrounded_mean(total: str, count: str):
 
 def _by_course(fact: DataFrame, *extra: str) -> DataFrame:
     return fact.groupBy("course_key", *extra).agg(
-        _N.alias("n"), F.sum("pass_flag").alias("passed"), F.sum("score").alias("score_sum")
+        _n().alias("n"), F.sum("pass_flag").alias("passed"), F.sum("score").alias("score_sum")
     )
 
 
@@ -94,7 +95,7 @@ def instructor_ranking(wh: Warehouse) -> DataFrame:
     """
     per = (
         wh.fact_quiz_attempt.groupBy("instructor_key")
-        .agg(_N.alias("n"), F.sum("score").alias("s"))
+        .agg(_n().alias("n"), F.sum("score").alias("s"))
         .join(wh.dim_instructor.select("instructor_key", "name"), "instructor_key")
         .groupBy("name")
         .agg(F.sum("n").alias("total_attempts"), F.sum("s").alias("s"))
@@ -114,7 +115,7 @@ def instructor_ranking(wh: Warehouse) -> DataFrame:
 def time_bucket_scores(wh: Warehouse) -> DataFrame:
     """Mean score per time-spent band beside the unweighted mean of the band means."""
     bands = wh.fact_quiz_attempt.groupBy(time_band("time_spent_seconds").alias("time_bucket")).agg(
-        _N.alias("attempts"), F.sum("score").alias("s")
+        _n().alias("attempts"), F.sum("score").alias("s")
     )
     mean = unrounded_mean("s", "attempts")
     overall = F.sum(mean).over(Window.partitionBy()) / F.count(F.lit(1)).over(Window.partitionBy())
@@ -128,7 +129,7 @@ def time_bucket_scores(wh: Warehouse) -> DataFrame:
 
 def attempt_funnel(wh: Warehouse) -> DataFrame:
     """Attempt rows per attempt number as a share of the lowest attempt number's count."""
-    steps = wh.fact_quiz_attempt.groupBy("attempt_number").agg(_N.alias("n"))
+    steps = wh.fact_quiz_attempt.groupBy("attempt_number").agg(_n().alias("n"))
     first = F.first("n").over(Window.orderBy("attempt_number"))
     return steps.select(
         F.col("attempt_number").cast("int").alias("attempt_number"),
@@ -146,7 +147,7 @@ def top_student_courses(wh: Warehouse, k: int = 10) -> DataFrame:
     """Top ``k`` (student name, course title) pairs by rounded mean score."""
     per = (
         wh.fact_quiz_attempt.groupBy("student_key", "course_key")
-        .agg(_N.alias("n"), F.sum("score").alias("s"))
+        .agg(_n().alias("n"), F.sum("score").alias("s"))
         .join(wh.dim_student.select("student_key", F.col("name").alias("student_name")), "student_key")
         .join(wh.dim_course.select("course_key", F.col("title").alias("course_title")), "course_key")
         .groupBy("student_name", "course_title")
@@ -173,7 +174,7 @@ def course_history(dim_course: DataFrame) -> DataFrame:
 def daily_attempt_calendar(wh: Warehouse) -> DataFrame:
     """Attempts and passes for every calendar day, zero on days without attempts."""
     per_day = wh.fact_quiz_attempt.groupBy("date_key").agg(
-        _N.alias("attempts"), F.sum("pass_flag").alias("passed")
+        _n().alias("attempts"), F.sum("pass_flag").alias("passed")
     )
     return (
         wh.dim_date.select("date_key", "full_date")
@@ -190,7 +191,7 @@ def daily_attempt_calendar(wh: Warehouse) -> DataFrame:
 def weekly_active_students(wh: Warehouse) -> DataFrame:
     """Distinct students and attempts per Monday-based calendar week."""
     week = F.date_trunc("week", date_of_key("date_key")).cast("date")
-    per = wh.fact_quiz_attempt.groupBy(week.alias("week_start"), "student_key").agg(_N.alias("n"))
+    per = wh.fact_quiz_attempt.groupBy(week.alias("week_start"), "student_key").agg(_n().alias("n"))
     return per.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("active_students"), F.sum("n").cast("long").alias("attempts")
     ).orderBy("week_start")
@@ -200,7 +201,7 @@ def instructor_rank_by_quarter(wh: Warehouse) -> DataFrame:
     """Instructors ranked by mean score within each calendar quarter (ties share)."""
     per = (
         wh.fact_quiz_attempt.groupBy("date_key", "instructor_key")
-        .agg(_N.alias("n"), F.sum("score").alias("s"))
+        .agg(_n().alias("n"), F.sum("score").alias("s"))
         .join(wh.dim_date.select("date_key", "year", "quarter"), "date_key")
         .groupBy("year", "quarter", "instructor_key")
         .agg(F.sum("n").alias("attempts"), F.sum("s").alias("s"))
@@ -266,7 +267,7 @@ def score_percentiles_by_category(wh: Warehouse) -> DataFrame:
     counts then decide each percentile with integer comparisons only.
     """
     hist = (
-        wh.fact_quiz_attempt.groupBy("course_key", "score").agg(_N.alias("n"))
+        wh.fact_quiz_attempt.groupBy("course_key", "score").agg(_n().alias("n"))
         .join(wh.dim_course.select("course_key", "category"), "course_key")
         .groupBy("category", "score").agg(F.sum("n").alias("n"))
     )
@@ -402,7 +403,7 @@ def pass_rate_by_cohort_category(wh: Warehouse) -> DataFrame:
     """Pass rate by signup cohort and category, with cohort subtotals and a grand total."""
     per = (
         wh.fact_quiz_attempt.groupBy("student_key", "course_key")
-        .agg(_N.alias("n"), F.sum("pass_flag").alias("passed"))
+        .agg(_n().alias("n"), F.sum("pass_flag").alias("passed"))
         .join(wh.dim_student.select("student_key", "signup_cohort"), "student_key")
         .join(wh.dim_course.select("course_key", "category"), "course_key")
     )
@@ -421,7 +422,7 @@ def pass_rate_by_cohort_category(wh: Warehouse) -> DataFrame:
 def quiz_difficulty(wh: Warehouse) -> DataFrame:
     """Per quiz: attempts, pass rate, mean score and mean score as a share of the maximum."""
     per = wh.fact_quiz_attempt.groupBy("quiz_key").agg(
-        _N.alias("n"), F.sum("pass_flag").alias("passed"), F.sum("score").alias("s"),
+        _n().alias("n"), F.sum("pass_flag").alias("passed"), F.sum("score").alias("s"),
         F.sum("max_score").alias("m"),
     )
     return (
@@ -450,7 +451,7 @@ def attempt_score_gain(wh: Warehouse) -> DataFrame:
         (F.lag("attempt_number").over(w) == F.col("attempt_number") - 1).alias("adjacent"),
     ).where(F.col("adjacent") & (F.col("attempt_number") >= 2))
     per = pairs.groupBy("attempt_number").agg(
-        _N.alias("pairs"), F.sum("gain").alias("g"), F.sum(F.when(F.col("gain") > 0, 1).otherwise(0)).alias("up")
+        _n().alias("pairs"), F.sum("gain").alias("g"), F.sum(F.when(F.col("gain") > 0, 1).otherwise(0)).alias("up")
     )
     return per.select(
         F.col("attempt_number").cast("int").alias("attempt_number"),
@@ -468,7 +469,7 @@ def student_course_progress(wh: Warehouse) -> DataFrame:
     )
     per_quiz = (
         wh.fact_quiz_attempt.groupBy("student_key", "course_key", "quiz_key")
-        .agg(_N.alias("n"), F.max("pass_flag").alias("passed"), F.max(pct).alias("best"))
+        .agg(_n().alias("n"), F.max("pass_flag").alias("passed"), F.max(pct).alias("best"))
         .join(wh.dim_course.select("course_key", "course_id"), "course_key")
         .groupBy("student_key", "course_id", "quiz_key")
         .agg(F.sum("n").alias("n"), F.max("passed").alias("passed"), F.max("best").alias("best"))
@@ -495,7 +496,7 @@ def approx_score_quantiles(wh: Warehouse, accuracy: int = APPROX_PERCENTILE_ACCU
         wh.dim_course.select("course_key", "category"), "course_key"
     )
     q = F.percentile_approx("score", [0.5, 0.9], accuracy)
-    agg = facts.groupBy("category").agg(_N.alias("attempts"), q.alias("q"))
+    agg = facts.groupBy("category").agg(_n().alias("attempts"), q.alias("q"))
     return agg.select(
         "category", F.col("attempts").cast("long").alias("attempts"),
         F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),

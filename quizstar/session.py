@@ -58,3 +58,16 @@ def materialize(df: DataFrame, kind: str) -> DataFrame:
     location = fresh_location(spark, kind)
     df.write.parquet(location)
     return spark.read.parquet(location)
+
+
+def ship_code_by_value() -> None:
+    """Send this package's Python functions to tasks by value.
+
+    Pandas UDFs and stateful stream functions defined here then work on executors
+    where the package is not installed (e.g. a notebook session or local runs).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["quizstar"])
