@@ -18,7 +18,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizstar.operators.keys import surrogate_keys
@@ -26,6 +26,10 @@ from quizstar.operators.scd1 import assert_unique
 
 DEFAULT_INITIAL_DATE = dt.date(2000, 1, 1)
 
+# Up to this many source rows, new versions are numbered by one window in the write
+# job itself; larger sources go through the range-partitioned key assignment.
+SINGLE_TASK_KEYING_ROWS = 2_000_000
+
 
 def _changed(tracked: Sequence[str], null_safe: bool):
     if null_safe:
@@ -46,6 +50,7 @@ def scd2_merge(
     next_key: int | None = None,
     null_safe: bool = False,
     check_current: bool = False,
+    source_rows: int | None = None,
     start_col: str = "effective_date",
     end_col: str = "end_date",
     current_col: str = "is_current",
@@ -58,10 +63,24 @@ def scd2_merge(
     one past the largest existing key). Returns the merged dimension and the next
     free key. Raises when the source repeats a key, and with ``check_current`` also when
     a member has two current rows (the merge itself never creates such a member).
+
+    ``source_rows`` is a known upper bound on the source's row count. When it is at
+    most :data:`SINGLE_TASK_KEYING_ROWS`, the key check and the numbering happen
+    inside the job that computes the merge (no extra passes); the returned next key
+    is then a lazy one-row DataFrame's value only after the caller materialises the
+    result, so the caller must pass ``next_key`` and read the new maximum itself.
     """
     attrs = [c for c in source.columns if c not in keys]
     out_cols = [key_col, *keys, *attrs, start_col, end_col, current_col]
-    assert_unique(source, keys, "source")
+    small = source_rows is not None and source_rows <= SINGLE_TASK_KEYING_ROWS and next_key is not None
+    if small:
+        repeats = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        message = F.lit("source: a key occurs more than once")
+        source = source.withColumn("_n", repeats).withColumn(
+            "_n", F.when(F.col("_n") > 1, F.raise_error(message)).otherwise(F.col("_n"))
+        ).drop("_n")
+    else:
+        assert_unique(source, keys, "source")
     run = F.lit(run_date).cast("date")
     if dim is None:
         first = source.select(
@@ -98,8 +117,13 @@ def scd2_merge(
         F.lit(None).cast("date").alias(end_col),
         F.lit(True).alias(current_col),
     )
-    keyed, n = surrogate_keys(inserts, key_col, list(keys), start=next_key)
+    if small:
+        order = Window.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+        keyed = inserts.withColumn(key_col, F.row_number().over(order) + F.lit(next_key - 1))
+        n = -1
+    else:
+        keyed, n = surrogate_keys(inserts, key_col, list(keys), start=next_key)
     merged = history.select(*out_cols).unionByName(kept.select(*out_cols)).unionByName(
         keyed.select(*out_cols)
     )
-    return merged, next_key + n
+    return merged, (next_key + n if n >= 0 else -1)
