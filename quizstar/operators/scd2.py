@@ -65,10 +65,11 @@ def scd2_merge(
     a member has two current rows (the merge itself never creates such a member).
 
     ``source_rows`` is a known upper bound on the source's row count. When it is at
-    most :data:`SINGLE_TASK_KEYING_ROWS`, the key check and the numbering happen
-    inside the job that computes the merge (no extra passes); the returned next key
-    is then a lazy one-row DataFrame's value only after the caller materialises the
-    result, so the caller must pass ``next_key`` and read the new maximum itself.
+    most :data:`SINGLE_TASK_KEYING_ROWS` (and ``next_key`` is given), the repeated-key
+    check (``raise_error``) and the numbering (one window over the new versions) run
+    inside the job that writes the merge, with no extra passes; the number of new
+    versions is then unknown until that job ran, so -1 is returned as the next key
+    and the caller reads the new largest key from the written result.
     """
     attrs = [c for c in source.columns if c not in keys]
     out_cols = [key_col, *keys, *attrs, start_col, end_col, current_col]
