@@ -39,6 +39,36 @@ def _changed(tracked: Sequence[str], null_safe: bool):
     return F.coalesce(reduce(lambda a, b: a | b, diffs), F.lit(False))
 
 
+def one_row_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Collapse identical repeated rows and fail the job on differing rows of one key.
+
+    One aggregation per key does both: every attribute must have a single value
+    (all NULL or all equal) across the key's rows, else ``raise_error`` stops the job.
+    """
+    attrs = [c for c in source.columns if c not in keys]
+    n = F.count(F.lit(1))
+    parts = []
+    for c in attrs:
+        parts += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
+    agg = source.groupBy(*keys).agg(n.alias("_rows"), *parts)
+    conflict = reduce(
+        lambda a, b: a | b,
+        [(F.col(f"_lo_{c}") != F.col(f"_hi_{c}"))
+         | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("_rows"))) for c in attrs],
+        F.lit(False),
+    )
+    checked = F.when(conflict, F.raise_error(F.lit("source: a key occurs on differing rows")))
+    return agg.select(
+        *keys, *[F.col(f"_lo_{c}").alias(c) for c in attrs], checked.alias("_check")
+    ).drop("_check")
+
+
+def _number_in_job(df: DataFrame, key_col: str, keys: Sequence[str], start: int) -> DataFrame:
+    """Key ``start, start + 1, ...`` by one window over a size-bounded set of rows."""
+    order = Window.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+    return df.withColumn(key_col, (F.row_number().over(order) + F.lit(start - 1)).cast("long"))
+
+
 def scd2_merge(
     dim: DataFrame | None,
     source: DataFrame,
@@ -75,11 +105,7 @@ def scd2_merge(
     out_cols = [key_col, *keys, *attrs, start_col, end_col, current_col]
     small = source_rows is not None and source_rows <= SINGLE_TASK_KEYING_ROWS and next_key is not None
     if small:
-        repeats = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-        message = F.lit("source: a key occurs more than once")
-        source = source.withColumn("_n", repeats).withColumn(
-            "_n", F.when(F.col("_n") > 1, F.raise_error(message)).otherwise(F.col("_n"))
-        ).drop("_n")
+        source = one_row_per_key(source, keys)
     else:
         assert_unique(source, keys, "source")
     run = F.lit(run_date).cast("date")
@@ -90,6 +116,8 @@ def scd2_merge(
             F.lit(None).cast("date").alias(end_col),
             F.lit(True).alias(current_col),
         )
+        if small:
+            return _number_in_job(first, key_col, keys, next_key).select(*out_cols), -1
         keyed, n = surrogate_keys(first, key_col, list(keys), start=next_key or 1)
         return keyed.select(*out_cols), (next_key or 1) + n
 
@@ -119,9 +147,7 @@ def scd2_merge(
         F.lit(True).alias(current_col),
     )
     if small:
-        order = Window.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
-        keyed = inserts.withColumn(key_col, F.row_number().over(order) + F.lit(next_key - 1))
-        n = -1
+        keyed, n = _number_in_job(inserts, key_col, keys, next_key), -1
     else:
         keyed, n = surrogate_keys(inserts, key_col, list(keys), start=next_key)
     merged = history.select(*out_cols).unionByName(kept.select(*out_cols)).unionByName(

@@ -143,7 +143,7 @@ def course_history_replay(
     next_key = 1
     wanted = ["course_id", "title", "category_id", "instructor_id", "price"]
     for d, rows in snapshot_dates(course_snapshot):
-        extract = course_snapshot.where(F.col("snapshot_date") == F.lit(d)).select(*wanted).distinct()
+        extract = course_snapshot.where(F.col("snapshot_date") == F.lit(d)).select(*wanted)
         dim, next_key = load_dim_course(
             extract, category, dim, run_date=d, initial_date=initial_date, next_key=next_key,
             source_rows=rows,

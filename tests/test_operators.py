@@ -166,3 +166,16 @@ def test_window_free_of_single_partition_in_fact_keys(spark):
     assert "Window" not in plan
     ref = df.select(F.row_number().over(Window.orderBy("a", "b")).alias("k"), "a", "b")
     assert sorted(map(tuple, keyed.collect())) == sorted(map(tuple, ref.collect()))
+
+
+def test_replay_source_collapses_copies_and_rejects_conflicts(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from quizstar.operators.scd2 import one_row_per_key
+
+    copies = spark.createDataFrame([(1, "A", None), (1, "A", None), (2, "B", "x")], "id long, t string, c string")
+    assert sorted(map(tuple, one_row_per_key(copies, ["id"]).collect())) == [(1, "A", None), (2, "B", "x")]
+    conflict = spark.createDataFrame([(1, "A", None), (1, "A", "y")], "id long, t string, c string")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        one_row_per_key(conflict, ["id"]).collect()
