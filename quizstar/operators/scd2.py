@@ -57,10 +57,10 @@ def one_row_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
          | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("_rows"))) for c in attrs],
         F.lit(False),
     )
-    checked = F.when(conflict, F.raise_error(F.lit("source: a key occurs on differing rows")))
-    return agg.select(
-        *keys, *[F.col(f"_lo_{c}").alias(c) for c in attrs], checked.alias("_check")
-    ).drop("_check")
+    failure = F.when(conflict, F.raise_error(F.lit("source: a key occurs on differing rows")))
+    # The check feeds the first key column, so it cannot be pruned away.
+    first_key = F.coalesce(failure, F.col(keys[0])).alias(keys[0])
+    return agg.select(first_key, *keys[1:], *[F.col(f"_lo_{c}").alias(c) for c in attrs])
 
 
 def _number_in_job(df: DataFrame, key_col: str, keys: Sequence[str], start: int) -> DataFrame:
