@@ -344,3 +344,8 @@ def stream_dedup_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_student_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.stream_student_sessions(_feed(spark, source_dir), _paths(spark, "student_sessions"))
+
+
+def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A first load as of the earliest course extract, then a second load over it."""
+    return full_load.warehouse_incremental_load(source_tables(spark, source_dir), fresh_location(spark, "warehouse"))

@@ -60,3 +60,18 @@ def test_wrong_column_type_fails_before_writing(spark):
     )
     with pytest.raises(SourceSchemaError):
         read_source(spark, folder, "category")
+
+
+def test_incremental_load_matches_a_two_extract_replay(spark, sf0001):
+    from quizstar.plans import loads
+
+    src = source_tables(spark, sf0001)
+    root = _root()
+    counts = {r[0]: r[1] for r in full_load.warehouse_incremental_load(src, root).collect()}
+    published = read_published(spark, root, WAREHOUSE_TABLES)
+    first, last = src.course_snapshot.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    two = src.course_snapshot.where(F.col("snapshot_date").isin(first, last))
+    replay = loads.course_history_replay(two, src.category)
+    assert sorted(map(tuple, published["dim_course"].collect())) == sorted(map(tuple, replay.collect()))
+    assert counts["dim_student"] == src.student.count()
+    assert {t: df.count() for t, df in published.items()} == counts
