@@ -121,10 +121,15 @@ def attempts_without_enrollment(src: SourceTables) -> DataFrame:
 
 
 def top_quizzes_by_attempts(quiz_attempt: DataFrame, quiz: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most attempted known quizzes and their share of all unique attempts."""
-    per = unique_attempts(quiz_attempt).groupBy("quiz_id").agg(_n().alias("attempts"))
-    total = F.sum("attempts").over(Window.partitionBy())
-    shares = per.select("quiz_id", "attempts", total.alias("total"))
+    """The ``k`` most attempted known quizzes and their share of all unique attempts.
+
+    The total is one scalar (a count job) rather than a window over every quiz's
+    count, which would put all quizzes in one task.
+    """
+    unique = unique_attempts(quiz_attempt)
+    total = unique.count()
+    per = unique.groupBy("quiz_id").agg(_n().alias("attempts"))
+    shares = per.select("quiz_id", "attempts", F.lit(total).alias("total"))
     return (
         shares.join(quiz.select("quiz_id", "title"), "quiz_id")
         .orderBy(F.col("attempts").desc(), "quiz_id")
@@ -273,10 +278,10 @@ def approx_heavy_quizzes(quiz_attempt: DataFrame, share_pct: int = HEAVY_SHARE_P
     third of the feed costs one partial count per task; the counts are exact, which
     is within any error bound.
     """
+    total = quiz_attempt.count()
     per = quiz_attempt.groupBy("quiz_id").agg(_n().alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
     return (
-        per.select("quiz_id", "n", total.alias("total"))
+        per.select("quiz_id", "n", F.lit(total).alias("total"))
         .where(F.col("n") * 100 >= F.col("total") * share_pct)
         .select("quiz_id", F.col("n").cast("double").alias("attempts_estimate"))
         .orderBy(F.col("attempts_estimate").desc(), "quiz_id")
