@@ -10,15 +10,23 @@ import pytest
 
 from quizstar import jobs
 from quizstar.plans.reference_sql import reference_names, reference_sql
+from quizstar.sources.warehouse_store import LoadRejected
 from tests.compare import diff, duckdb_rows
 
 NAMES = [n for n in reference_names() if hasattr(jobs, n)]
 
+# Gated loads: on tables that break the warehouse checks they must refuse to publish.
+GATED = {"warehouse_full_load", "warehouse_restart_after_stop"}
+
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, data_root, folder, name):
     source = f"{data_root}/{folder}"
+    if folder == "odd" and name in GATED:
+        with pytest.raises(LoadRejected, match="fk_dim_instructor"):
+            getattr(jobs, name)(spark, source)
+        return
     df = getattr(jobs, name)(spark, source)
     cols, expected = duckdb_rows(source, reference_sql(name))
     assert df.columns == cols
