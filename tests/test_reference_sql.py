@@ -16,7 +16,7 @@ from tests.compare import diff, duckdb_rows
 NAMES = [n for n in reference_names() if hasattr(jobs, n)]
 
 # Gated loads: on tables that break the warehouse checks they must refuse to publish.
-GATED = {"warehouse_full_load", "warehouse_restart_after_stop"}
+GATED = {"warehouse_full_load", "warehouse_restart_after_stop", "warehouse_incremental_load"}
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
