@@ -24,7 +24,7 @@ GATED = {"warehouse_full_load", "warehouse_restart_after_stop", "warehouse_incre
 def test_matches_reference_sql(spark, data_root, folder, name):
     source = f"{data_root}/{folder}"
     if folder == "odd" and name in GATED:
-        with pytest.raises(LoadRejected, match="fk_dim_instructor"):
+        with pytest.raises(LoadRejected, match="not_null"):
             getattr(jobs, name)(spark, source)
         return
     df = getattr(jobs, name)(spark, source)
