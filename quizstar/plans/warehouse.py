@@ -2,14 +2,16 @@
 
 ``build_history_warehouse`` assembles the star schema with the course dimension
 replayed over every quarterly extract, so each attempt carries the course version that
-was valid on its date. ``history_warehouse`` writes that star schema once per session
-and source folder to a fresh location on shared storage and hands out DataFrames
-reading it, so reports never rebuild the load.
+was valid on its date. ``history_warehouse`` publishes that star schema on shared
+storage once per set of source files and hands out DataFrames reading it, so reports
+never rebuild the load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +25,9 @@ from quizstar.plans.loads import (
     load_dim_student,
     load_fact_quiz_attempt,
 )
-from quizstar.session import fresh_location
-from quizstar.sources.tables import SourceTables, source_tables
+from quizstar.session import fresh_location, work_root
+from quizstar.sources.tables import SOURCE_SCHEMAS, SourceTables, source_tables
+from quizstar.sources.warehouse_store import publish, read_published
 
 WAREHOUSE_TABLES = (
     "dim_student", "dim_instructor", "dim_quiz", "dim_date", "dim_course", "fact_quiz_attempt",
@@ -75,15 +78,63 @@ def read_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return Warehouse(**{n: spark.read.parquet(f"{location}/{n}") for n in WAREHOUSE_TABLES})
 
 
-_BUILT: dict[tuple[int, str], str] = {}
+def _code_fingerprint() -> str:
+    """Hash of this package's Python sources, so a changed pipeline never reuses a build."""
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha256()
+    for root, _, files in sorted(os.walk(package)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(root, f), "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()
+
+
+def source_fingerprint(source_dir: str) -> str | None:
+    """Identity of a local source folder's table files (name, size, modification time)
+    and of the code that builds the warehouse.
+
+    Returns None for folders the driver cannot stat (e.g. object stores), where a
+    build is then kept for the session only.
+    """
+    path = source_dir[len("file:"):] if source_dir.startswith("file:") else source_dir
+    if "://" in path or not os.path.isdir(path):
+        return None
+    parts = [os.path.abspath(path), _code_fingerprint()]
+    for name in sorted(SOURCE_SCHEMAS):
+        table = os.path.join(path, f"{name}.parquet")
+        if not os.path.exists(table):
+            return None
+        files = [table] if os.path.isfile(table) else sorted(
+            os.path.join(root, f) for root, _, fs in os.walk(table) for f in fs
+        )
+        for f in files:
+            st = os.stat(f)
+            parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
+
+
+_BUILT: dict[tuple[int, str], Warehouse] = {}
 
 
 def history_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The history warehouse of ``source_dir``, built and written once per session."""
+    """The history warehouse of ``source_dir``, built once and then read back.
+
+    The build is published under the shared work folder, keyed by the source files'
+    fingerprint, with the run log as its completion marker; later sessions over the
+    same unchanged files read it instead of rebuilding. A build that stopped midway
+    has no log row and is ignored.
+    """
     cache_key = (id(spark), source_dir.rstrip("/"))
-    location = _BUILT.get(cache_key)
-    if location is None:
-        location = fresh_location(spark, "history-warehouse")
-        write_warehouse(build_history_warehouse(source_tables(spark, source_dir)), location)
-        _BUILT[cache_key] = location
-    return read_warehouse(spark, location)
+    if cache_key in _BUILT:
+        return _BUILT[cache_key]
+    fp = source_fingerprint(source_dir)
+    root = f"{work_root(spark)}/history-warehouse/{fp}" if fp else fresh_location(spark, "history-warehouse")
+    published = read_published(spark, root, WAREHOUSE_TABLES) if fp else None
+    if published is None:
+        built = build_history_warehouse(source_tables(spark, source_dir))
+        publish(spark, root, built.as_dict(), lambda staged: [])
+        published = read_published(spark, root, WAREHOUSE_TABLES)
+    wh = Warehouse(**published)
+    _BUILT[cache_key] = wh
+    return wh

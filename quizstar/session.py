@@ -32,12 +32,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for warehouse runs and job state, beside the checkpoints.
 
-    ``spark.quizstar.work.dir`` overrides it; the default lives under the checkpoint
-    folder so that it is on storage every executor can reach.
+    ``spark.quizstar.work.dir`` overrides it; the default is a ``quizstar`` folder
+    under the configured ``spark.checkpoint.dir`` (stable across sessions, on storage
+    every executor can reach), or under the context's scratch checkpoint folder.
     """
     configured = spark.conf.get("spark.quizstar.work.dir", None)
     if configured:
         return configured.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return shared.rstrip("/") + "/quizstar"
     return checkpoint_dir(spark) + "/quizstar"
 
 
