@@ -20,7 +20,13 @@ from quizstar.plans.loads import (
 )
 from quizstar.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from quizstar.sources.tables import SourceTables
-from quizstar.sources.warehouse_store import LoadStopped, publish, read_published
+from quizstar.sources.warehouse_store import (
+    LoadStopped,
+    latest_run,
+    publish,
+    read_published,
+    unfinished_runs,
+)
 
 
 def build_first_load(src: SourceTables, initial_date: dt.date = DEFAULT_INITIAL_DATE) -> Warehouse:
@@ -74,15 +80,17 @@ def restart_after_stop(
     run goes to a fresh folder and publishes exactly what an uninterrupted load would.
     """
     spark = src.quiz_attempt.sparkSession
-    before = read_published(spark, root, WAREHOUSE_TABLES)
+    before = latest_run(spark, root)
+    stopped: list[str] = []
     for k in stops:
         try:
             warehouse_full_load(src, root, initial_date, stop_after=k)
-        except LoadStopped:
-            pass
-        now = read_published(spark, root, WAREHOUSE_TABLES)
-        if (before is None) != (now is None):
+        except LoadStopped as stop:
+            stopped.append(stop.run_id)
+        if latest_run(spark, root) != before:
             raise RuntimeError("a stopped load changed what readers see")
+    if unfinished_runs(spark, root, stopped) != stopped:
+        raise RuntimeError("a stopped run appears in the publish log")
     return warehouse_full_load(src, root, initial_date)
 
 

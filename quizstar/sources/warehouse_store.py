@@ -27,6 +27,10 @@ class LoadRejected(RuntimeError):
 class LoadStopped(RuntimeError):
     """A load was stopped part-way (on request); nothing was published."""
 
+    def __init__(self, message: str, run_id: str):
+        super().__init__(message)
+        self.run_id = run_id
+
 
 def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/{LOG}"
@@ -80,7 +84,7 @@ def publish(
     base = run_path(root, run_id)
     for i, (name, df) in enumerate(tables.items()):
         if stop_after is not None and i >= stop_after:
-            raise LoadStopped(f"stopped after {i} of {len(tables)} tables of run {run_id}")
+            raise LoadStopped(f"stopped after {i} of {len(tables)} tables of run {run_id}", run_id)
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
     staged = {name: spark.read.parquet(f"{base}/{name}") for name in tables}
     violated = validate(staged)
