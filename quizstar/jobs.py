@@ -349,3 +349,7 @@ def stream_student_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """A first load as of the earliest course extract, then a second load over it."""
     return full_load.warehouse_incremental_load(source_tables(spark, source_dir), fresh_location(spark, "warehouse"))
+
+
+def course_history_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.course_history_stats(history_warehouse(spark, source_dir).dim_course)

@@ -501,3 +501,43 @@ def approx_score_quantiles(wh: Warehouse, accuracy: int = APPROX_PERCENTILE_ACCU
         "category", F.col("attempts").cast("long").alias("attempts"),
         F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),
     ).orderBy("category")
+
+
+def course_history_stats(dim_course: DataFrame) -> DataFrame:
+    """How course versions evolve, per current category.
+
+    Each course counts under the category of its current version (NULL as its own
+    group). Columns: courses; versions of those courses; repriced_courses, those with
+    at least one version priced differently from the version before it, and their
+    share; avg_closed_version_days, the exact mean length in days (both ends counted)
+    of versions that were closed with a non-empty interval, NULL if there are none.
+    """
+    w = _version_order()
+    per_course = (
+        dim_course.select(
+            "course_id", "price", "is_current", "category", "effective_date", "end_date",
+            F.lag("price").over(w).alias("prev_price"), F.lag("course_key").over(w).alias("prev_key"),
+        )
+        .groupBy("course_id")
+        .agg(
+            F.max(F.when(F.col("is_current"), F.struct(F.col("category").alias("c"))))["c"].alias("category"),
+            F.count(F.lit(1)).alias("versions"),
+            F.max(F.when(F.col("prev_key").isNotNull() & (F.col("price") != F.col("prev_price")), 1).otherwise(0))
+            .alias("repriced"),
+            F.sum(F.when(F.col("end_date") >= F.col("effective_date"),
+                         F.datediff("end_date", "effective_date") + 1)).alias("closed_days"),
+            F.count_if(F.col("end_date") >= F.col("effective_date")).alias("closed"),
+        )
+    )
+    return per_course.groupBy("category").agg(
+        F.count(F.lit(1)).alias("courses"), F.sum("versions").alias("versions"),
+        F.sum("repriced").alias("repriced_courses"), F.sum("closed_days").alias("days"),
+        F.sum("closed").alias("closed"),
+    ).select(
+        "category",
+        F.col("courses").cast("long").alias("courses"),
+        F.col("versions").cast("long").alias("versions"),
+        F.col("repriced_courses").cast("long").alias("repriced_courses"),
+        exact_pct("repriced_courses", "courses").alias("repriced_pct"),
+        exact_mean("days", "closed").alias("avg_closed_version_days"),
+    ).orderBy("category")
