@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizstar.session import checkpoint_dir
@@ -61,3 +61,36 @@ def surrogate_keys(
     key = (F.lit(start).cast("long") + offset + local).alias(key_col)
     keyed = positioned.select(key, *[F.col(c) for c in df.columns])
     return keyed, running
+
+
+def competition_rank(df: DataFrame, value_col: str, rank_col: str, descending: bool = True) -> DataFrame:
+    """Add ``rank_col`` = 1 + the number of rows with a strictly better ``value_col``.
+
+    Ties share a rank and leave gaps (SQL ``RANK``), without a single-partition
+    window: rows are counted per distinct value, the distinct values are
+    range-sorted and checkpointed, and each value's rank is its partition's offset
+    plus the rows of better values before it inside that partition. ``value_col``
+    must not be NULL.
+    """
+    checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_qs_n"))
+    order = F.col(value_col).desc() if descending else F.col(value_col).asc()
+    ordered = counts.orderBy(order).checkpoint(eager=True).withColumn("_qs_pos", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_qs_pos"), _LOCAL_BITS)
+    sizes = ordered.groupBy(part.alias("_qs_part")).agg(F.sum("_qs_n").alias("_qs_rows")).collect()
+    offsets: dict[int, int] = {}
+    running = 0
+    for row in sorted(sizes, key=lambda r: r["_qs_part"]):
+        offsets[int(row["_qs_part"])] = running
+        running += int(row["_qs_rows"])
+    offset = (
+        F.element_at(F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]), part)
+        if offsets else F.lit(0).cast("long")
+    )
+    before = F.sum("_qs_n").over(
+        Window.partitionBy(part).orderBy("_qs_pos").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranks = ordered.select(
+        value_col, (F.lit(1) + offset + F.coalesce(before, F.lit(0))).cast("int").alias(rank_col)
+    )
+    return df.join(ranks, value_col)

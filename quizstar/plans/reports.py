@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quizstar.functions.dates import date_of_key, time_band
 from quizstar.functions.exact import exact_mean, exact_pct, exact_ratio, exact_round
+from quizstar.operators.keys import competition_rank
 from quizstar.plans.warehouse import Warehouse
 
 ALL_CATEGORIES = "ALL CATEGORIES"
@@ -91,7 +92,7 @@ def score_cube(wh: Warehouse) -> DataFrame:
 def instructor_ranking(wh: Warehouse) -> DataFrame:
     """Instructor display names ranked by mean score, best first; ties share a rank.
 
-    Namesakes merge. The rank window runs over one row per name (dimension-sized).
+    Namesakes merge. The rank is computed without a single-partition window.
     """
     per = (
         wh.fact_quiz_attempt.groupBy("instructor_key")
@@ -100,9 +101,8 @@ def instructor_ranking(wh: Warehouse) -> DataFrame:
         .groupBy("name")
         .agg(F.sum("n").alias("total_attempts"), F.sum("s").alias("s"))
     )
-    ranked = per.withColumn(
-        "score_rank",
-        F.rank().over(Window.orderBy(unrounded_mean("s", "total_attempts").desc())),
+    ranked = competition_rank(
+        per.withColumn("_mean", unrounded_mean("s", "total_attempts")), "_mean", "score_rank"
     )
     return ranked.select(
         F.col("name").alias("instructor_name"),

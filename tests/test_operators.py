@@ -179,3 +179,14 @@ def test_replay_source_collapses_copies_and_rejects_conflicts(spark):
     conflict = spark.createDataFrame([(1, "A", None), (1, "A", "y")], "id long, t string, c string")
     with pytest.raises((PySparkException, Py4JJavaError)):
         one_row_per_key(conflict, ["id"]).collect()
+
+
+def test_competition_rank_matches_sql_rank(spark):
+    from quizstar.operators.keys import competition_rank
+
+    rnd = random.Random(21)
+    rows = [(i, rnd.choice([1.5, 2.0, 2.0, 3.25, 7.0, 7.0, 7.0]) + rnd.randint(0, 3)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, v double").repartition(5)
+    got = {r["id"]: r["r"] for r in competition_rank(df, "v", "r").collect()}
+    values = [v for _, v in rows]
+    assert got == {i: 1 + sum(1 for x in values if x > v) for i, v in rows}
