@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quizstar.llm import quality
+from quizstar.llm import decontaminate, mixing, quality, toxicity
+
+#: Domains of the labelled table: 0 clean, 1 poor, 2 toxic; and the shares of tokens they shall have.
+DOMAIN = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
+DOMAIN_SHARES = [0.94, 0.02, 0.04]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +19,20 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality signals of every document and whether the rules keep it."""
     return quality.quality_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    labels = _table(spark, folder, "labels")
+    return toxicity.grade_documents(_table(spark, folder, "documents"), labels, F.col("toxic"))
+
+
+def domain_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that clean, poor and toxic text meet their target shares."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return mixing.mix_rates(docs, labels, DOMAIN, DOMAIN_SHARES)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with the place and the edits."""
+    return decontaminate.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
