@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizstar.llm import decontaminate, mixing, quality, toxicity
+from quizstar.llm import decontaminate, mixing, quality, toxicity, warc
+from quizstar.llm import token_files as tokens_of
+
+END_OF_DOCUMENT = 2
 
 #: Domains of the labelled table: 0 clean, 1 poor, 2 toxic; and the shares of tokens they shall have.
 DOMAIN = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
 DOMAIN_SHARES = [0.94, 0.02, 0.04]
 
 
+def tokenizer() -> str:
+    """The tokenizer's file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -36,3 +46,14 @@ def domain_mixing(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with the place and the edits."""
     return decontaminate.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as grammar-compressed token files: each one's place, length and checksum as read back."""
+    files = tokens_of.write_token_files(_table(spark, folder, "documents"), tokenizer(), END_OF_DOCUMENT)
+    return tokens_of.read_token_files(files)
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as seekable web archives and read back: payload sizes, digests and revisits."""
+    return warc.read_bundles(warc.write_bundles(_table(spark, folder, "pages"))).drop("url")
