@@ -124,16 +124,24 @@ class Grammar:
             symbols = out
         return symbols
 
+    def symbol_lengths(self, symbols: np.ndarray) -> np.ndarray:
+        """How many ids each symbol stands for."""
+        rule = symbols >= self.first
+        lengths = np.ones(len(symbols), dtype=np.int64)
+        lengths[rule] = self.lengths[symbols[rule] - self.first]
+        return lengths
+
+    def sizes(self) -> np.ndarray:
+        """How many ids each document has."""
+        return np.diff(np.r_[0, np.cumsum(self.symbol_lengths(self.symbols))][self.ends], prepend=0)
+
     def document(self, i: int) -> np.ndarray:
         return self.expand(self.symbols[self.ends[i - 1] if i else 0:self.ends[i]])
 
     def slice(self, i: int, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of document i, expanding only the symbols that hold them."""
         symbols = self.symbols[self.ends[i - 1] if i else 0:self.ends[i]]
-        rule = symbols >= self.first
-        sizes = np.ones(len(symbols), dtype=np.int64)
-        sizes[rule] = self.lengths[symbols[rule] - self.first]
-        after = np.cumsum(sizes)
+        after = np.cumsum(self.symbol_lengths(symbols))
         low, high = np.searchsorted(after, start, "right"), np.searchsorted(after, stop, "left") + 1
         before = int(after[low - 1]) if low else 0
         return self.expand(symbols[low:high])[start - before:stop - before]

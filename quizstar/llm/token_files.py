@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from quizstar.llm.storage import open_file, spread, write_file
 from quizstar.session import fresh_location, materialize
 
 FILE_IDS = 1 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 
 
 class WordEncoder:
@@ -62,27 +63,17 @@ class WordEncoder:
         cut[offsets] = True
         return np.flatnonzero(cut[:-1])
 
-    def _encode_new(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
-        ids: list[list[int]] = [[]] * len(pieces)
-        model, other = self.tokenizer.model, []
-        for i, piece in enumerate(pieces):
-            if piece.isalpha():
-                ids[i] = [t.id for t in model.tokenize(piece.decode())]
-            elif piece[:1] == b" " and piece[1:].isalpha():
-                ids[i] = [t.id for t in model.tokenize("Ġ" + piece[1:].decode())]
-            else:
-                other.append(i)
-        encoded = self.tokenizer.encode_batch_fast([pieces[i].decode() for i in other], add_special_tokens=False)
-        for i, e in zip(other, encoded, strict=True):
-            ids[i] = e.ids
-        lengths = np.array([len(x) for x in ids], dtype=np.int64)
-        flat = np.fromiter((t for x in ids for t in x), dtype=np.uint32, count=int(lengths.sum()))
-        hashes = np.r_[self.hashes, hashes]
-        lengths = np.r_[np.diff(self.first), lengths]
-        starts = np.r_[self.first[:-1], len(self.ids) + np.cumsum(lengths[len(self.hashes):]) - lengths[len(self.hashes):]]
-        flat, order = np.r_[self.ids, flat], np.argsort(hashes)
-        self.hashes, self.first = hashes[order], np.r_[0, np.cumsum(lengths[order])]
-        self.ids = flat[_ranges(starts[order], lengths[order])]
+    def _encode_new(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Remember the ids of new pieces; few at a time, as the library's results are large."""
+        flat, lengths = [self.ids], [np.diff(self.first)]
+        for at in range(0, len(pieces), 5000):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at:at + 5000], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths[-1].sum())))
+        all_hashes, counts = np.r_[self.hashes, hashes], np.concatenate(lengths)
+        order = np.argsort(all_hashes)
+        self.hashes, self.first = all_hashes[order], np.r_[0, np.cumsum(counts[order])]
+        self.ids = np.concatenate(flat)[_ranges((np.cumsum(counts) - counts)[order], counts[order])]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
@@ -94,15 +85,26 @@ class WordEncoder:
         distinct, example, piece = np.unique(self.hasher.byte_spans(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.hashes) > CACHED_WORDS:
             self._forget()
-        new = ~np.isin(distinct, self.hashes)
-        raw = data.tobytes()
-        self._encode_new(distinct[new], [raw[starts[i]:ends[i]] for i in example[new]])
+        new = np.r_[self.hashes, np.uint64(0)][np.searchsorted(self.hashes, distinct)] != distinct
+        raw, places = data.tobytes(), example[new]
+        self._encode_new(distinct[new], [raw[s:e].decode() for s, e in zip(starts[places].tolist(), ends[places].tolist(), strict=True)])
         word = np.searchsorted(self.hashes, distinct)[piece]
         counts = np.diff(self.first)[word]
         total = np.r_[0, np.cumsum(counts)]
         return self.ids[_ranges(self.first[word], counts)], np.diff(total[np.searchsorted(starts, offsets)])
 
 
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """The process's encoder for a file. It is kept on the tokenizers module, since this
+    module's own functions arrive anew with every task; each loading would cost memory."""
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_word_encoders", {})
+    if tokenizer_file not in kept:
+        kept[tokenizer_file] = WordEncoder(tokenizer_file)
+    return kept[tokenizer_file]
+
+
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each pair, in a row."""
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
@@ -117,7 +119,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
     folder = fresh_location(docs.sparkSession, "token-files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = _encoder(tokenizer_file), TaskContext.get().partitionId()
         names: list[int | None] = []
         ids: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
@@ -133,9 +135,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
 
         for batch in batches:
             texts = batch.column("text")
-            for at in range(0, len(batch), 500):
-                found, counts = encoder.encode(texts.slice(at, 500))
-                names += batch.column("doc_id").slice(at, 500).to_pylist()
+            for at in range(0, len(batch), 1000):
+                found, counts = encoder.encode(texts.slice(at, 1000))
+                names += batch.column("doc_id").slice(at, 1000).to_pylist()
                 ids.append(np.insert(found, np.cumsum(counts), end_id))
                 sizes.append(counts + 1)
                 if sum(map(len, ids)) >= FILE_IDS:
@@ -158,12 +160,12 @@ def read_token_files(files: DataFrame) -> DataFrame:
             for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist(), strict=True):
                 with open_file(path) as f:
                     grammar = Grammar.parse(f.read())
-                rows = [grammar.document(i).astype("<u4") for i in range(len(grammar.documents))]
-                sizes = np.array([len(r) for r in rows], dtype=np.int64)
+                sizes, ids = grammar.sizes(), memoryview(grammar.expand(grammar.symbols).astype("<u4"))
+                ends = np.cumsum(sizes).tolist()
                 named = grammar.documents != np.iinfo(np.int64).min
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grammar.documents, mask=~named), pa.array(start + np.cumsum(sizes) - sizes), pa.array(sizes),
-                     pa.array([zlib.crc32(r.tobytes()) for r in rows], pa.int64())],
+                     pa.array([zlib.crc32(ids[s:e]) for s, e in zip([0, *ends], ends, strict=False)], pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return spread(files).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
