@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizstar.llm import decontaminate, mixing, quality, toxicity, warc
+from quizstar.llm import decontaminate, mixing, near_duplicates, quality, toxicity, warc
 from quizstar.llm import token_files as tokens_of
 
 END_OF_DOCUMENT = 2
@@ -57,3 +57,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written as seekable web archives and read back: payload sizes, digests and revisits."""
     return warc.read_bundles(warc.write_bundles(_table(spark, folder, "pages"))).drop("url")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to at least 85 percent."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85)
