@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizstar.llm import decontaminate, mixing, near_duplicates, quality, toxicity, warc
+from quizstar.llm import byte_repeats, decontaminate, mixing, near_duplicates, quality, recompression, toxicity, warc
 from quizstar.llm import token_files as tokens_of
 
 END_OF_DOCUMENT = 2
@@ -62,3 +62,15 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to at least 85 percent."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without runs of 35 words that occur elsewhere."""
+    left = recompression.remove_repeated_words(_table(spark, folder, "documents"))
+    return left.select("doc_id", F.col("n_tokens").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere."""
+    left = byte_repeats.remove_repeated_bytes(_table(spark, folder, "documents"))
+    return left.select("doc_id", F.col("n_tokens").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
