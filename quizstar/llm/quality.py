@@ -161,13 +161,6 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns as they were.
-
-    Signals are computed twice, for the cutoffs and for the verdict, which is cheaper than
-    shuffling the texts to join verdicts to them.
-    """
-    measured = measure(docs.select("doc_id", "text", F.col("lang").alias("stratum")), ["doc_id", "stratum"])
-    cutoffs = fit_cutoffs(measured, labels)
-    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
-    carried = docs.select(whole, F.col("text"), F.col("lang").alias("stratum"))
-    return judge(measure(carried, ["doc", "stratum"]), cutoffs).where("kept").select("doc.*")
+    """The rows of ``docs`` that the rules keep; rows that share an id stay if one of them is kept."""
+    kept = quality_report(docs, labels).where("kept").select("doc_id").distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
