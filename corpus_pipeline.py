@@ -8,6 +8,7 @@ them as token files and returns where each document's ids lie.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quizstar.llm import decontaminate, mixing, near_duplicates, quality, token_files
 from quizstar.llm.queries import DOMAIN, DOMAIN_SHARES, END_OF_DOCUMENT, tokenizer
@@ -36,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Thin out poor and toxic text to its target share; documents may come in several copies."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return mixing.mix(docs, labels, DOMAIN, DOMAIN_SHARES, whole=0, surplus=SURPLUS)
+    return mixing.mix(docs, labels, F.expr(DOMAIN), DOMAIN_SHARES, whole=0, surplus=SURPLUS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from quizstar.llm import token_files as tokens_of
 END_OF_DOCUMENT = 2
 
 #: Domains of the labelled table: 0 clean, 1 poor, 2 toxic; and the shares of tokens they shall have.
-DOMAIN = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
+DOMAIN = "case when toxic = 1 then 2 when quality = 0 then 1 when quality = 1 then 0 end"
 DOMAIN_SHARES = [0.94, 0.02, 0.04]
 
 
@@ -40,7 +40,7 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
 def domain_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that clean, poor and toxic text meet their target shares."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    return mixing.mix_rates(docs, labels, DOMAIN, DOMAIN_SHARES)
+    return mixing.mix_rates(docs, labels, F.expr(DOMAIN), DOMAIN_SHARES)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
