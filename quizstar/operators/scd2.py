@@ -18,7 +18,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizstar.operators.keys import surrogate_keys
@@ -26,10 +26,6 @@ from quizstar.operators.scd1 import assert_unique
 
 DEFAULT_INITIAL_DATE = dt.date(2000, 1, 1)
 
-# Up to this many source rows, new versions are numbered by one window in the write
-# job itself; larger sources go through the range-partitioned key assignment.
-SINGLE_TASK_KEYING_ROWS = 2_000_000
-
 
 def _changed(tracked: Sequence[str], null_safe: bool):
     if null_safe:
@@ -63,10 +59,50 @@ def one_row_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return agg.select(first_key, *keys[1:], *[F.col(f"_lo_{c}").alias(c) for c in attrs])
 
 
-def _number_in_job(df: DataFrame, key_col: str, keys: Sequence[str], start: int) -> DataFrame:
-    """Key ``start, start + 1, ...`` by one window over a size-bounded set of rows."""
-    order = Window.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
-    return df.withColumn(key_col, (F.row_number().over(order) + F.lit(start - 1)).cast("long"))
+def scd2_merge(
+    dim: DataFrame | None,
+    source: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    run_date: dt.date,
+    initial_date: dt.date = DEFAULT_INITIAL_DATE,
+    key_col: str = "course_key",
+    next_key: int | None = None,
+    null_safe: bool = False,
+    check_current: bool = False,
+    collapse_copies: bool = False,
+    start_col: str = "effective_date",
+    end_col: str = "end_date",
+    current_col: str = "is_current",
+) -> tuple[DataFrame, int]:
+    """Merge one source extract into a versioned dimension.
+
+    ``source`` holds the business ``keys`` and the attribute columns (``tracked`` plus
+    any carried along). ``dim`` is the previous dimension, or None for an empty one.
+    New versions are keyed ``next_key, next_key + 1, ...`` in key order (by default
+    one past the largest existing key). Returns the merged dimension and the next
+    free key. Raises when the source repeats a key, and with ``check_current`` also when
+    a member has two current rows (the merge itself never creates such a member).
+
+    With ``collapse_copies`` identical repeated rows of the source count once, and only
+    differing rows of one key stop the job.
+    """
+    attrs = [c for c in source.columns if c not in keys]
+    n = F.count(F.lit(1))
+    parts = []
+    for c in attrs:
+        parts += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
+    agg = source.groupBy(*keys).agg(n.alias("_rows"), *parts)
+    conflict = reduce(
+        lambda a, b: a | b,
+        [(F.col(f"_lo_{c}") != F.col(f"_hi_{c}"))
+         | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("_rows"))) for c in attrs],
+        F.lit(False),
+    )
+    failure = F.when(conflict, F.raise_error(F.lit("source: a key occurs on differing rows")))
+    # The check feeds the first key column, so it cannot be pruned away.
+    first_key = F.coalesce(failure, F.col(keys[0])).alias(keys[0])
+    return agg.select(first_key, *keys[1:], *[F.col(f"_lo_{c}").alias(c) for c in attrs])
 
 
 def scd2_merge(
@@ -80,7 +116,7 @@ def scd2_merge(
     next_key: int | None = None,
     null_safe: bool = False,
     check_current: bool = False,
-    source_rows: int | None = None,
+    collapse_copies: bool = False,
     start_col: str = "effective_date",
     end_col: str = "end_date",
     current_col: str = "is_current",
@@ -103,8 +139,7 @@ def scd2_merge(
     """
     attrs = [c for c in source.columns if c not in keys]
     out_cols = [key_col, *keys, *attrs, start_col, end_col, current_col]
-    small = source_rows is not None and source_rows <= SINGLE_TASK_KEYING_ROWS and next_key is not None
-    if small:
+    if collapse_copies:
         source = one_row_per_key(source, keys)
     else:
         assert_unique(source, keys, "source")
@@ -116,8 +151,6 @@ def scd2_merge(
             F.lit(None).cast("date").alias(end_col),
             F.lit(True).alias(current_col),
         )
-        if small:
-            return _number_in_job(first, key_col, keys, next_key).select(*out_cols), -1
         keyed, n = surrogate_keys(first, key_col, list(keys), start=next_key or 1)
         return keyed.select(*out_cols), (next_key or 1) + n
 
@@ -146,11 +179,8 @@ def scd2_merge(
         F.lit(None).cast("date").alias(end_col),
         F.lit(True).alias(current_col),
     )
-    if small:
-        keyed, n = _number_in_job(inserts, key_col, keys, next_key), -1
-    else:
-        keyed, n = surrogate_keys(inserts, key_col, list(keys), start=next_key)
+    keyed, n = surrogate_keys(inserts, key_col, list(keys), start=next_key)
     merged = history.select(*out_cols).unionByName(kept.select(*out_cols)).unionByName(
         keyed.select(*out_cols)
     )
-    return merged, (next_key + n if n >= 0 else -1)
+    return merged, next_key + n

@@ -97,7 +97,7 @@ def load_dim_course(
     run_date: dt.date | None = None,
     initial_date: dt.date = DEFAULT_INITIAL_DATE,
     next_key: int | None = None,
-    source_rows: int | None = None,
+    collapse_copies: bool = False,
 ) -> tuple[DataFrame, int]:
     """One Type 2 load of the course dimension, versioned on price, title and category.
 
@@ -108,24 +108,16 @@ def load_dim_course(
     merged, nxt = scd2_merge(
         prev, course_source(course, category), ["course_id"], COURSE_TRACKED,
         run_date=run_date, initial_date=initial_date, key_col="course_key", next_key=next_key,
-        source_rows=source_rows,
+        collapse_copies=collapse_copies,
     )
     # The written table fixes the keys and starts the next run from a fresh plan.
-    fixed = materialize(merged.select(*DIM_COURSE_COLUMNS), "dim_course_runs")
-    if nxt < 0:
-        top = fixed.agg(F.max("course_key")).first()[0]
-        nxt = max(int(top or 0) + 1, next_key or 1)
-    return fixed, nxt
+    return materialize(merged.select(*DIM_COURSE_COLUMNS), "dim_course_runs"), nxt
 
 
-def snapshot_dates(course_snapshot: DataFrame) -> list[tuple[dt.date, int]]:
-    """Distinct extract dates, ascending, with each extract's row count.
-
-    One small row per extract reaches the driver; the counts bound the size of each
-    run's source, which decides how new versions are numbered.
-    """
-    rows = course_snapshot.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n")).collect()
-    return sorted((r[0], int(r[1])) for r in rows if r[0] is not None)
+def snapshot_dates(course_snapshot: DataFrame) -> list[dt.date]:
+    """Distinct extract dates, ascending."""
+    rows = course_snapshot.select("snapshot_date").where("snapshot_date is not null").distinct().collect()
+    return sorted(r[0] for r in rows)
 
 
 def course_history_replay(
@@ -142,11 +134,11 @@ def course_history_replay(
     dim: DataFrame | None = None
     next_key = 1
     wanted = ["course_id", "title", "category_id", "instructor_id", "price"]
-    for d, rows in snapshot_dates(course_snapshot):
+    for d in snapshot_dates(course_snapshot):
         extract = course_snapshot.where(F.col("snapshot_date") == F.lit(d)).select(*wanted)
         dim, next_key = load_dim_course(
             extract, category, dim, run_date=d, initial_date=initial_date, next_key=next_key,
-            source_rows=rows,
+            collapse_copies=True,
         )
     if dim is None:
         spark = course_snapshot.sparkSession

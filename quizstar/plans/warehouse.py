@@ -15,6 +15,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quizstar.operators.scd2 import DEFAULT_INITIAL_DATE
 from quizstar.plans.loads import (
@@ -25,7 +26,7 @@ from quizstar.plans.loads import (
     load_dim_student,
     load_fact_quiz_attempt,
 )
-from quizstar.session import fresh_location, work_root
+from quizstar.session import work_root
 from quizstar.sources.tables import SOURCE_SCHEMAS, SourceTables, source_tables
 from quizstar.sources.warehouse_store import publish, read_published
 
@@ -90,27 +91,16 @@ def _code_fingerprint() -> str:
     return digest.hexdigest()
 
 
-def source_fingerprint(source_dir: str) -> str | None:
-    """Identity of a local source folder's table files (name, size, modification time)
-    and of the code that builds the warehouse.
+def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Identity of a source folder's table files (path, size, modification time) and of the
+    code that builds the warehouse.
 
-    Returns None for folders the driver cannot stat (e.g. object stores), where a
-    build is then kept for the session only.
+    Spark lists the files, so any storage that it reads works; contents are not read.
     """
-    path = source_dir[len("file:"):] if source_dir.startswith("file:") else source_dir
-    if "://" in path or not os.path.isdir(path):
-        return None
-    parts = [os.path.abspath(path), _code_fingerprint()]
-    for name in sorted(SOURCE_SCHEMAS):
-        table = os.path.join(path, f"{name}.parquet")
-        if not os.path.exists(table):
-            return None
-        files = [table] if os.path.isfile(table) else sorted(
-            os.path.join(root, f) for root, _, fs in os.walk(table) for f in fs
-        )
-        for f in files:
-            st = os.stat(f)
-            parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
+    tables = [f"{source_dir.rstrip('/')}/{name}.parquet" for name in sorted(SOURCE_SCHEMAS)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
+    listed = files.select("path", "length", F.unix_micros("modificationTime").alias("changed")).collect()
+    parts = [_code_fingerprint(), *sorted(f"{f.path}:{f.length}:{f.changed}" for f in listed)]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
@@ -125,12 +115,12 @@ def history_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     same unchanged files read it instead of rebuilding. A build that stopped midway
     has no log row and is ignored.
     """
-    cache_key = (id(spark), source_dir.rstrip("/"))
+    fp = source_fingerprint(spark, source_dir)
+    cache_key = (id(spark), fp)
     if cache_key in _BUILT:
         return _BUILT[cache_key]
-    fp = source_fingerprint(source_dir)
-    root = f"{work_root(spark)}/history-warehouse/{fp}" if fp else fresh_location(spark, "history-warehouse")
-    published = read_published(spark, root, WAREHOUSE_TABLES) if fp else None
+    root = f"{work_root(spark)}/history-warehouse/{fp}"
+    published = read_published(spark, root, WAREHOUSE_TABLES)
     if published is None:
         built = build_history_warehouse(source_tables(spark, source_dir))
         publish(spark, root, built.as_dict(), lambda staged: [])

@@ -205,7 +205,8 @@ def stream_student_sessions(feed: DataFrame, paths: StreamPaths) -> DataFrame:
     """
     spark = feed.sparkSession
     use_rocksdb_state(spark)
-    micros = F.unix_micros(F.to_utc_timestamp(F.col("attempt_date").cast("timestamp"), "UTC"))
+    # attempt_date has no zone: its clock time is counted as if in UTC, whatever the session's zone is.
+    micros = F.unix_micros(F.from_utc_timestamp(F.col("attempt_date").cast("timestamp"), F.current_timezone()))
     rows = feed.where(F.col("attempt_date").isNotNull()).select(
         "student_id", "attempt_id", "quiz_id", micros.alias("micros")
     )

@@ -7,6 +7,7 @@ import itertools
 import random
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from quizstar.operators.calendar import date_spine, insert_missing
 from quizstar.operators.keys import surrogate_keys
 from quizstar.operators.scd1 import DuplicateKeyError, scd1_upsert
 from quizstar.plans import checks, loads
+from quizstar.plans.loads import course_history_replay
+from quizstar.plans.warehouse import history_warehouse
+from quizstar.sources.tables import SOURCE_SCHEMAS
 
 D = dt.date
 
@@ -190,3 +194,26 @@ def test_competition_rank_matches_sql_rank(spark):
     got = {r["id"]: r["r"] for r in competition_rank(df, "v", "r").collect()}
     values = [v for _, v in rows]
     assert got == {i: 1 + sum(1 for x in values if x > v) for i, v in rows}
+
+
+def test_history_replay_counts_copies_once_and_fails_on_conflicts(spark):
+    snapshot = "snapshot_date date, course_id bigint, title string, category_id bigint, instructor_id bigint, price decimal(6,2)"
+    first, second = dt.date(2021, 1, 1), dt.date(2021, 4, 1)
+    rows = [(first, 1, "a", 1, 1, Decimal(5)), (first, 1, "a", 1, 1, Decimal(5)), (second, 1, "a", 1, 1, Decimal(6)),
+            (second, 1, "a", 1, 1, Decimal(6)), (second, 2, "b", 1, 1, Decimal(7))]
+    category = spark.createDataFrame([(1, "x")], "category_id bigint, category_name string")
+    history = course_history_replay(spark.createDataFrame(rows, snapshot), category)
+    got = history.orderBy("course_key").select("course_key", "course_id", "price", "is_current").collect()
+    assert [tuple(r) for r in got] == [(1, 1, Decimal(5), False), (2, 1, Decimal(6), True), (3, 2, Decimal(7), True)]
+    rows.append((second, 2, "other title", 1, 1, Decimal(7)))
+    with pytest.raises(Exception, match="differing rows"):
+        course_history_replay(spark.createDataFrame(rows, snapshot), category)
+
+
+def test_history_reports_follow_changed_sources(spark, sf0001, tmp_path):
+    for table in SOURCE_SCHEMAS:
+        pq.write_table(pq.read_table(f"{sf0001}/{table}.parquet"), tmp_path / f"{table}.parquet")
+    before = history_warehouse(spark, str(tmp_path)).fact_quiz_attempt.count()
+    attempts = pq.read_table(tmp_path / "quiz_attempt.parquet")
+    pq.write_table(attempts.slice(0, 100), tmp_path / "quiz_attempt.parquet")
+    assert history_warehouse(spark, str(tmp_path)).fact_quiz_attempt.count() <= 100 < before
