@@ -14,7 +14,7 @@ from quizstar.llm.hashing import BASE, SpanHasher, text_bytes
 from quizstar.llm.repeats import Tokens, remove_repeats
 
 WINDOW = 200
-BLOCK = 64
+BLOCK = 32
 GRAM = 16
 
 

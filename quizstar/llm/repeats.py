@@ -151,9 +151,14 @@ def remove_repeats(docs: DataFrame, make: Callable[[], Tokens], window: int, blo
         F.min(F.struct("doc_id", "start", "size")).alias("example"), F.max(F.struct("doc_id", "start", "size")).alias("other"))
     whole = nodes.join(spans.where("example <> other").select("core", "span"), ["core", "span"]).select("doc_id", "start", "size")
     differing = spans.groupBy("core").count().where("count > 1").select("core")
-    examples = _listed(spans.join(differing, "core").select("example.*"))
-    windows = texts.join(examples, "doc_id", "left").mapInArrow(_windows(make, window), "one bigint, two bigint, doc_id bigint, start int")
-    again = windows.groupBy("one", "two").count().where("count > 1").select("one", "two")
-    single = windows.join(again, ["one", "two"]).select("doc_id", "start", F.lit(1).alias("size"))
+    examples = spans.join(differing, "core")
+
+    def windows(of: DataFrame) -> DataFrame:
+        listed = texts.join(_listed(of.select("example.*")), "doc_id", "left")
+        return listed.mapInArrow(_windows(make, window), "one bigint, two bigint, doc_id bigint, start int")
+
+    # Nodes that repeat as a whole are counted for the sake of the others, but need no answer.
+    again = windows(examples).groupBy("one", "two").count().where("count > 1").select("one", "two")
+    single = windows(examples.where("example = other")).join(again, ["one", "two"]).select("doc_id", "start", F.lit(1).alias("size"))
     return texts.join(_listed(whole.union(single)), "doc_id", "left").mapInArrow(
         _removal(make, window), "doc_id bigint, n_tokens bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
