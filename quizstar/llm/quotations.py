@@ -71,12 +71,12 @@ def conversations(messages: DataFrame) -> DataFrame:
     linked = materialize(link_replies(messages), "reply-links")
     links = linked.where("message_id is not null").groupBy("message_id").agg(F.min("parent_id").alias("parent_id"))
     state = links.select("message_id", F.coalesce("parent_id", "message_id").alias("up"), F.col("parent_id").isNotNull().cast("int").alias("depth"))
-    while True:
-        state = materialize(state, "reply-ancestors")
+    state = materialize(state.withColumn("open", F.col("depth") > 0), "reply-ancestors")
+    while not (moving := state.where("open")).isEmpty():
         higher = state.where("depth > 0").select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        if state.join(higher, "up", "left_semi").isEmpty():
-            break
-        state = state.join(higher, "up", "left").select(
-            "message_id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        moved = moving.join(higher, "up", "left").select(
+            "message_id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNotNull().alias("open"))
+        state = materialize(state.where("not open").unionByName(moved), "reply-ancestors")
     return linked.join(state, "message_id", "left").select(
         F.col("up").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "message_id", "parent_id", "text")
