@@ -52,11 +52,15 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, domains: int
 
 def memberships(weights: dict[str, np.ndarray], offsets: np.ndarray, text: Column) -> Column:
     """Probability of each domain for a text, as an array; null or empty texts get the offsets' odds."""
+    number = {t: i for i, t in enumerate(weights)}
+    table = np.array(list(weights.values())).reshape(-1, len(offsets))
+
     @F.pandas_udf("array<double>")
     def posterior(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
-            score = sum((weights[t] for t in weights.keys() & tokens(text)), offsets)
+            known = sorted(number[t] for t in number.keys() & tokens(text))
+            score = offsets + table[np.array(known, dtype=int)].sum(axis=0)
             p = np.exp(score - score.max())
             out.append(p / p.sum())
         return pd.Series(out)
