@@ -10,8 +10,9 @@ Only one number per partition travels to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quizstar.session import checkpoint_dir
@@ -23,6 +24,13 @@ def _order(c: Column | str) -> Column:
     return F.col(c).asc_nulls_last() if isinstance(c, str) else c
 
 
+def _rows_before(sizes: Sequence[Row]) -> tuple[Column, int]:
+    """Rows ahead of each partition, as an array indexed by partition number, and rows in all."""
+    rows = {part: n for part, n in sizes}
+    totals = list(accumulate((rows.get(p, 0) for p in range(max(rows, default=-1) + 1)), initial=0))
+    return F.array(*map(F.lit, totals)).cast("array<bigint>"), totals[-1]
+
+
 def surrogate_keys(
     df: DataFrame,
     key_col: str,
@@ -45,18 +53,8 @@ def surrogate_keys(
         .agg(F.count(F.lit(1)).alias("_qs_rows"))
         .collect()
     )
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(sizes, key=lambda r: r["_qs_part"]):
-        offsets[int(row["_qs_part"])] = running
-        running += int(row["_qs_rows"])
-    if offsets:
-        offset_map = F.create_map(
-            *[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]
-        )
-        offset = F.element_at(offset_map, part)
-    else:
-        offset = F.lit(0).cast("long")
+    before, running = _rows_before(sizes)
+    offset = F.get(before, part.cast("int"))
     local = F.col("_qs_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     key = (F.lit(start).cast("long") + offset + local).alias(key_col)
     keyed = positioned.select(key, *[F.col(c) for c in df.columns])
@@ -78,15 +76,7 @@ def competition_rank(df: DataFrame, value_col: str, rank_col: str, descending: b
     ordered = counts.orderBy(order).checkpoint(eager=True).withColumn("_qs_pos", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_qs_pos"), _LOCAL_BITS)
     sizes = ordered.groupBy(part.alias("_qs_part")).agg(F.sum("_qs_n").alias("_qs_rows")).collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(sizes, key=lambda r: r["_qs_part"]):
-        offsets[int(row["_qs_part"])] = running
-        running += int(row["_qs_rows"])
-    offset = (
-        F.element_at(F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]), part)
-        if offsets else F.lit(0).cast("long")
-    )
+    offset = F.get(_rows_before(sizes)[0], part.cast("int"))
     before = F.sum("_qs_n").over(
         Window.partitionBy(part).orderBy("_qs_pos").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from quizstar.functions.dates import cohort_label
 from quizstar.functions.exact import exact_pct, exact_ratio
+from quizstar.session import materialize, ship_code_by_value
 from quizstar.sources.tables import SourceTables
-from quizstar.session import ship_code_by_value
 
 ship_code_by_value()
 
@@ -105,8 +105,8 @@ def attempts_without_enrollment(src: SourceTables) -> DataFrame:
         .select("student_id", "course_id").distinct().withColumn("_enrolled", F.lit(1))
     )
     path = quiz_courses(src.quiz, src.course_module).join(src.course.select("course_id"), "course_id", "left_semi")
-    attempts = unique_attempts(src.quiz_attempt).select("student_id", "quiz_id").join(path, "quiz_id")
-    per_pair = attempts.groupBy("student_id", "course_id").agg(_n().alias("n"))
+    per_quiz = unique_attempts(src.quiz_attempt).groupBy("student_id", "quiz_id").agg(_n().alias("n"))
+    per_pair = per_quiz.join(path, "quiz_id").groupBy("student_id", "course_id").agg(F.sum("n").alias("n"))
     return (
         per_pair.join(enrolled, ["student_id", "course_id"], "left")
         .groupBy("course_id")
@@ -123,12 +123,10 @@ def attempts_without_enrollment(src: SourceTables) -> DataFrame:
 def top_quizzes_by_attempts(quiz_attempt: DataFrame, quiz: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most attempted known quizzes and their share of all unique attempts.
 
-    The total is one scalar (a count job) rather than a window over every quiz's
-    count, which would put all quizzes in one task.
+    The counts per quiz are written once; their sum is the total.
     """
-    unique = unique_attempts(quiz_attempt)
-    total = unique.count()
-    per = unique.groupBy("quiz_id").agg(_n().alias("attempts"))
+    per = materialize(unique_attempts(quiz_attempt).groupBy("quiz_id").agg(_n().alias("attempts")), "quiz-attempts")
+    total = per.agg(F.coalesce(F.sum("attempts"), F.lit(0))).first()[0]
     shares = per.select("quiz_id", "attempts", F.lit(total).alias("total"))
     return (
         shares.join(quiz.select("quiz_id", "title"), "quiz_id")

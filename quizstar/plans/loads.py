@@ -17,7 +17,7 @@ from quizstar.operators.calendar import date_spine, insert_missing
 from quizstar.operators.keys import surrogate_keys
 from quizstar.operators.scd1 import assert_unique, scd1_upsert
 from quizstar.operators.scd2 import DEFAULT_INITIAL_DATE, scd2_merge
-from quizstar.operators.sizing import broadcast_if_small
+from quizstar.operators.temporal import point_in_time_join
 from quizstar.session import materialize
 
 PASS_MARK = 60
@@ -182,36 +182,27 @@ def resolve_attempts(
     """Fact rows without attempt_key: each attempt joined to its course version.
 
     The small side (every quiz with every version of its course) is built first, so
-    the large attempt table takes part in one join only: an equi-join on quiz_id with
-    the version interval as a residual predicate. That side is broadcast when its
-    measured size allows, otherwise the join shuffles and adaptive execution splits
-    hot quizzes.
+    the large attempt table takes part in one point-in-time join only. Spark broadcasts
+    that side if its bytes allow; otherwise the join shuffles and adaptive execution
+    splits hot quizzes.
     """
     versions = dim_course.select("course_id", "course_key", "effective_date", "end_date")
-    quiz_versions = broadcast_if_small(
-        quiz_course_path(quiz, course_module, course).join(versions, "course_id", "inner")
-    )
+    quiz_versions = quiz_course_path(quiz, course_module, course).join(versions, "course_id", "inner")
     attempts = quiz_attempt.select(
-        "student_id", "quiz_id", F.to_date("attempt_date").alias("_d"),
+        "student_id", "quiz_id", F.to_date("attempt_date").alias("day"),
         "score", "time_spent_seconds", "attempt_number",
     )
-    a, v = attempts.alias("a"), quiz_versions.alias("v")
-    cond = [
-        F.col("a.quiz_id") == F.col("v.quiz_id"),
-        F.col("a._d") >= F.col("v.effective_date"),
-        F.col("v.end_date").isNull() | (F.col("a._d") <= F.col("v.end_date")),
-    ]
-    return a.join(v, cond, "inner").select(
-        F.col("a.student_id").alias("student_key"),
-        F.col("v.course_key").alias("course_key"),
-        F.col("v.instructor_id").alias("instructor_key"),
-        F.col("a.quiz_id").alias("quiz_key"),
-        date_key(F.col("a._d")).alias("date_key"),
-        F.col("a.score").alias("score"),
-        F.col("v.max_score").alias("max_score"),
-        F.col("a.time_spent_seconds").alias("time_spent_seconds"),
-        F.col("a.attempt_number").alias("attempt_number"),
-        F.when(F.col("a.score") >= pass_mark, 1).otherwise(0).alias("pass_flag"),
+    return point_in_time_join(attempts, quiz_versions, ["quiz_id"], at="day").select(
+        F.col("student_id").alias("student_key"),
+        "course_key",
+        F.col("instructor_id").alias("instructor_key"),
+        F.col("quiz_id").alias("quiz_key"),
+        date_key(F.col("day")).alias("date_key"),
+        "score",
+        "max_score",
+        "time_spent_seconds",
+        "attempt_number",
+        F.when(F.col("score") >= pass_mark, 1).otherwise(0).alias("pass_flag"),
     )
 
 

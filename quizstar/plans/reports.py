@@ -38,6 +38,18 @@ def _by_course(fact: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def _or_total_of_nothing(groups: DataFrame) -> DataFrame:
+    """The grouped rows or, without any, one row of NULLs that stands for the grand total.
+
+    Only for reports with few groups: an aggregate over all of them always returns a row,
+    so the fact need not be read again to see whether it is empty.
+    """
+    row = F.struct(*groups.columns)
+    none = F.array(F.struct(*(F.lit(None).cast(f.dataType).alias(f.name) for f in groups.schema)))
+    gathered = groups.agg(F.collect_list(row).alias("rows"))
+    return gathered.select(F.inline(F.when(F.size("rows") > 0, F.col("rows")).otherwise(none)))
+
+
 def pass_rate_rollup(wh: Warehouse) -> DataFrame:
     """Pass rate per historical category plus a grand total (ROLLUP), sorted by label.
 
@@ -50,12 +62,7 @@ def pass_rate_rollup(wh: Warehouse) -> DataFrame:
     rolled = per_course.rollup("category").agg(
         F.sum("n").alias("total_attempts"), F.sum("passed").alias("passed_attempts")
     )
-    empty_total = rolled.agg(F.count(F.lit(1)).alias("_rows")).where("_rows = 0").select(
-        F.lit(None).cast("string").alias("category"),
-        F.lit(0).cast("long").alias("total_attempts"),
-        F.lit(None).cast("long").alias("passed_attempts"),
-    )
-    out = rolled.unionByName(empty_total).select(
+    out = _or_total_of_nothing(rolled).select(
         F.coalesce("category", F.lit(ALL_CATEGORIES)).alias("category"),
         F.coalesce("total_attempts", F.lit(0)).cast("long").alias("total_attempts"),
         F.col("passed_attempts").cast("long").alias("passed_attempts"),
@@ -74,16 +81,10 @@ def score_cube(wh: Warehouse) -> DataFrame:
     cubed = per.cube("category", "quarter").agg(
         F.sum("n").alias("attempts"), F.sum("score_sum").alias("score_sum")
     )
-    empty_total = cubed.agg(F.count(F.lit(1)).alias("_rows")).where("_rows = 0").select(
-        F.lit(None).cast("string").alias("category"),
-        F.lit(None).cast("int").alias("quarter"),
-        F.lit(0).cast("long").alias("attempts"),
-        F.lit(None).cast("long").alias("score_sum"),
-    )
-    out = cubed.unionByName(empty_total).select(
+    out = _or_total_of_nothing(cubed).select(
         F.coalesce("category", F.lit(ALL_CATEGORIES)).alias("category"),
         F.coalesce(F.col("quarter").cast("string"), F.lit(ALL_QUARTERS)).alias("quarter"),
-        F.col("attempts").cast("long").alias("attempts"),
+        F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
         exact_mean("score_sum", "attempts").alias("avg_score"),
     )
     return out.orderBy("category", "quarter")

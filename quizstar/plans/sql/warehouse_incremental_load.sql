@@ -21,11 +21,13 @@ versions AS (
     SELECT m.course_id, CASE WHEN m.is_new THEN DATE '2000-01-01' ELSE b.last_date END, NULL
     FROM moves m, bounds b WHERE m.is_new OR m.changed
 ),
+-- From 2000 on, a course in the dimension has one version on each day.
 fact AS (
-    SELECT 1 FROM quiz_attempt qa JOIN quiz q ON q.quiz_id = qa.quiz_id
-    JOIN course_module m ON m.module_id = q.module_id JOIN course c ON c.course_id = m.course_id
-    JOIN versions v ON v.course_id = c.course_id AND CAST(qa.attempt_date AS DATE) >= v.effective_date
-         AND (v.end_date IS NULL OR CAST(qa.attempt_date AS DATE) <= v.end_date)
+    SELECT 1 FROM quiz_attempt
+    WHERE attempt_date >= DATE '2000-01-01' AND quiz_id IN (
+        SELECT quiz_id FROM quiz WHERE module_id IN (
+            SELECT module_id FROM course_module
+            WHERE course_id IN (SELECT course_id FROM course INTERSECT SELECT course_id FROM versions)))
 )
 SELECT * FROM (VALUES
     ('dim_student', (SELECT CAST(count(*) AS BIGINT) FROM student)),

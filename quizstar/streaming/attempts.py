@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quizstar.operators.sizing import broadcast_if_small
 from quizstar.plans.loads import PASS_MARK, resolve_attempts
 from quizstar.sources.tables import SOURCE_SCHEMAS
 from quizstar.session import ship_code_by_value
@@ -111,7 +110,7 @@ def stream_category_pass_rate(feed: DataFrame, quiz: DataFrame, course_module: D
     spark = feed.sparkSession
     use_rocksdb_state(spark)
     rows = resolve_attempts(feed, quiz, course_module, course, dim_course).join(
-        broadcast_if_small(dim_course.select("course_key", "category")), "course_key"
+        dim_course.select("course_key", "category"), "course_key"
     )
     counts = rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("total_attempts"), F.sum("pass_flag").cast("long").alias("passed_attempts")

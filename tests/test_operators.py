@@ -16,9 +16,10 @@ from quizstar.functions.exact import exact_pct, exact_ratio
 from quizstar.operators.calendar import date_spine, insert_missing
 from quizstar.operators.keys import surrogate_keys
 from quizstar.operators.scd1 import DuplicateKeyError, scd1_upsert
-from quizstar.plans import checks, loads
+from quizstar.operators.temporal import point_in_time_join
+from quizstar.plans import checks, loads, reports
 from quizstar.plans.loads import course_history_replay
-from quizstar.plans.warehouse import history_warehouse
+from quizstar.plans.warehouse import Warehouse, history_warehouse
 from quizstar.sources.tables import SOURCE_SCHEMAS
 
 D = dt.date
@@ -217,3 +218,46 @@ def test_history_reports_follow_changed_sources(spark, sf0001, tmp_path):
     attempts = pq.read_table(tmp_path / "quiz_attempt.parquet")
     pq.write_table(attempts.slice(0, 100), tmp_path / "quiz_attempt.parquet")
     assert history_warehouse(spark, str(tmp_path)).fact_quiz_attempt.count() <= 100 < before
+
+
+def test_point_in_time_join_includes_both_ends_of_a_version(spark):
+    facts = spark.createDataFrame(
+        [(1, D(2024, 1, 31)), (1, D(2024, 2, 1)), (1, D(2024, 2, 29)), (1, D(2024, 3, 1)), (1, None), (2, D(2024, 2, 1))],
+        "k long, day date")
+    versions = spark.createDataFrame([(1, D(2024, 2, 1), D(2024, 2, 29), "a"), (1, D(2024, 3, 1), None, "b")],
+                                     "k long, effective_date date, end_date date, v string")
+    out = point_in_time_join(facts, versions, ["k"], at="day")
+    assert sorted((r.day, r.v) for r in out.collect()) == [
+        (D(2024, 2, 1), "a"), (D(2024, 2, 29), "a"), (D(2024, 3, 1), "b")]
+
+
+def _small_warehouse(spark, facts):
+    """A warehouse of two courses, one without a category, and the given (course, day, score, passed) rows."""
+    return Warehouse(
+        dim_student=None, dim_instructor=None, dim_quiz=None,
+        dim_date=spark.createDataFrame([(20240101, 1), (20240401, 2)], "date_key int, quarter int"),
+        dim_course=spark.createDataFrame([(1, "Art"), (2, None)], "course_key long, category string"),
+        fact_quiz_attempt=spark.createDataFrame(facts, "course_key long, date_key int, score int, pass_flag int"))
+
+
+def test_totals_of_no_facts_are_one_row(spark):
+    wh = _small_warehouse(spark, [])
+    assert [tuple(r) for r in reports.pass_rate_rollup(wh).collect()] == [("ALL CATEGORIES", 0, None, None)]
+    assert [tuple(r) for r in reports.score_cube(wh).collect()] == [("ALL CATEGORIES", "ALL QUARTERS", 0, None)]
+
+
+def test_totals_and_missing_categories_share_a_label(spark):
+    wh = _small_warehouse(spark, [(1, 20240101, 60, 1), (1, 20240401, 61, 1), (1, 20240401, 20, 0), (2, 20240101, 40, 0)])
+    assert sorted(tuple(r) for r in reports.pass_rate_rollup(wh).collect()) == [
+        ("ALL CATEGORIES", 1, 0, 0.0), ("ALL CATEGORIES", 4, 2, 50.0), ("Art", 3, 2, 66.7)]
+    assert sorted(tuple(r) for r in reports.score_cube(wh).collect()) == [
+        ("ALL CATEGORIES", "1", 1, 40.0), ("ALL CATEGORIES", "1", 2, 50.0), ("ALL CATEGORIES", "2", 2, 40.5),
+        ("ALL CATEGORIES", "ALL QUARTERS", 1, 40.0), ("ALL CATEGORIES", "ALL QUARTERS", 4, 45.3),
+        ("Art", "1", 1, 60.0), ("Art", "2", 2, 40.5), ("Art", "ALL QUARTERS", 3, 47.0)]
+
+
+def test_totals_read_the_fact_once(spark, sf0001):
+    wh = history_warehouse(spark, sf0001)
+    for report in (reports.pass_rate_rollup, reports.score_cube):
+        plan = report(wh)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [attempt_key") == 1
