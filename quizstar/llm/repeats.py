@@ -150,7 +150,9 @@ def remove_repeats(docs: DataFrame, make: Callable[[], Tokens], window: int, blo
     spans = nodes.groupBy("core", "span").agg(
         F.min(F.struct("doc_id", "start", "size")).alias("example"), F.max(F.struct("doc_id", "start", "size")).alias("other"))
     whole = nodes.join(spans.where("example <> other").select("core", "span"), ["core", "span"]).select("doc_id", "start", "size")
-    differing = spans.groupBy("core").count().where("count > 1").select("core")
+    # Where every span repeats as a whole, no window is left to compare.
+    differing = spans.groupBy("core").agg(F.count("*").alias("spans"), F.bool_or(F.expr("example = other")).alias("open"))
+    differing = differing.where("spans > 1 and open").select("core")
     examples = spans.join(differing, "core")
 
     def windows(of: DataFrame) -> DataFrame:
