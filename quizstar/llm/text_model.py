@@ -70,11 +70,27 @@ class SparseRows:
 
 
 def vocabulary_of(sample: DataFrame) -> dict[str, int]:
-    """Numbers for the tokens found in at least ``MIN_DOCUMENTS`` sampled documents, commonest first."""
-    common = (
-        sample.select(F.explode("tokens").alias("token")).groupBy("token").count()
-        .where(F.col("count") >= MIN_DOCUMENTS).orderBy(F.desc("count"), "token").limit(MAX_VOCABULARY))
-    return {row.token: i for i, row in enumerate(common.collect())}
+    """Numbers for the tokens that tell labels apart, the most telling first.
+
+    A token counts by how far its documents with some label are from the number that chance
+    would give, in standard deviations. It has to exceed sqrt(2 ln n), about the largest such
+    value among n tokens unrelated to the labels; thousands of these would outweigh the few
+    that matter. Tokens in fewer than ``MIN_DOCUMENTS`` sampled documents are left out.
+    """
+    sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    n, found = sum(sizes.values()), F.col("found")
+    squares = []
+    for label, size in sorted(sizes.items()):
+        share = size / n
+        variance = found * (1 - found / n) * (share * (1 - share))
+        squares.append(F.pow(F.col(f"with_{label}") - found * share, 2) / F.when(variance > 0, variance))
+    counted = (
+        sample.select("label", F.explode("tokens").alias("token")).groupBy("token")
+        .agg(F.count("*").alias("found"), *(F.count_if(F.col("label") == x).alias(f"with_{x}") for x in sizes))
+        .where(found >= MIN_DOCUMENTS))
+    scored = materialize(counted.select("token", F.array_max(F.array(*squares)).alias("square")), "token-scores")
+    telling = scored.where(F.col("square") > 2 * np.log(max(scored.count(), 1)))
+    return {row.token: i for i, row in enumerate(telling.orderBy(F.desc("square"), "token").limit(MAX_VOCABULARY).collect())}
 
 
 def minimise(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int = 150,

@@ -155,6 +155,17 @@ def test_severity_orders_grades_on_held_out_rows(spark):
     assert all(abs(r.severity - grades[r.doc_id]) < 0.75 for r in rows if r.doc_id >= 400)
 
 
+def test_toxic_documents_are_found_on_held_out_rows(spark, sf001):
+    """Some toxic documents hold no telling word, so not all can be found."""
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    graded = toxicity.grade_documents(docs, labels.where(~held), F.col("toxic"))
+    rows = graded.join(labels.where(held).withColumnRenamed("toxic", "label"), "doc_id").collect()
+    toxic = [r.toxic for r in rows if r.label == 1]
+    assert sum(toxic) >= 0.5 * len(toxic) > 0
+    assert sum(r.toxic for r in rows if r.label == 0) <= 0.01 * len(rows)
+
+
 def test_rates_meet_targets(spark):
     members = spark.createDataFrame([(10 * (i % 7), [0.9 - 0.08 * (i % 11), 0.1 + 0.08 * (i % 11)]) for i in range(500)], "n_tokens long, p array<double>")
     rated = members.withColumn("rate", mixing._rate(mixing.fit_rates(members, [0.3, 0.7])))
