@@ -3,20 +3,22 @@
 Lines that begin with ``>`` signs are quotes; their number is the nesting level. A reply's
 first level is what its parent said and the second what the parent quoted itself, so the
 hash of both leads to the parent even where many messages say the same. Replies that
-dropped the second level are looked up by the first alone. Each hash has one message, the
-earliest, so that a join adds no rows however common a message is.
+dropped the second level are looked up by the first alone. Each hash leads to the latest
+earlier message that has it. That takes one sorted pass instead of a join, so no rows are
+added however common a message is, and ranges of ids share the work on a common hash.
 
 Everything is DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizstar.session import materialize
 
 QUOTE = r"^(?:[ \t]?>)+"
+RANGES = 64
 
 
 def _said(lines: Column, level: int) -> Column:
@@ -41,22 +43,59 @@ def split_quotes(messages: DataFrame) -> DataFrame:
     return parsed.select("message_id", *(_said(F.col("lines"), i).alias(n) for i, n in enumerate(("said", "quoted", "quoted_twice"))))
 
 
+def _range_of(value: Column, bounds: list, first: int = 0) -> Column:
+    """The number of sorted ``bounds`` that are not above a value, by binary search."""
+    if not bounds:
+        return F.lit(first)
+    half = len(bounds) // 2
+    return F.when(value < F.lit(bounds[half]), _range_of(value, bounds[:half], first)).otherwise(
+        _range_of(value, bounds[half + 1:], first + half + 1))
+
+
+def _latest_before(parts: DataFrame) -> DataFrame:
+    """message_id, key and candidate: for each key a message asks for, the latest earlier message that has it.
+
+    The rows of a key are split into ranges of ids, each of which starts with the last
+    message of the ranges before it.
+    """
+    sample = parts.select("message_id").distinct().orderBy(F.xxhash64("message_id")).limit(16 * RANGES)
+    bounds = sorted(row.message_id for row in sample.collect())[16::16]
+
+    def of(keys: str, has: bool) -> Column:
+        return F.transform(keys, lambda key: F.struct(key.alias("key"), F.lit(has).alias("has")))
+
+    keys = parts.select("message_id", F.explode(F.concat(of("has", True), of("asks", False))).alias("k"))
+    keys = keys.select("k.*", "message_id", _range_of(F.col("message_id"), bounds).alias("range"))
+    holder = F.max(F.when(F.col("has"), F.col("message_id")))
+    before = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = keys.groupBy("key", "range").agg(holder.alias("last"), F.bool_or(~F.col("has")).alias("asked")).select(
+        "key", F.lit(True).alias("has"), F.max("last").over(before).alias("message_id"), "range", "asked")
+    carried = carried.where("asked and message_id is not null").drop("asked")
+    # A message asks before it has, so that it never finds itself.
+    so_far = Window.partitionBy("key", "range").orderBy("message_id", "has").rowsBetween(Window.unboundedPreceding, 0)
+    found = keys.unionByName(carried).select("message_id", "key", "has", holder.over(so_far).alias("candidate"))
+    return found.where("not has and candidate is not null").drop("has")
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """message_id, parent_id (null for a message that answers none found) and the text without quotes.
 
-    A parent is always an earlier message, the ids being in order of time.
+    A parent is always an earlier message, the ids being in order of time. Of the messages
+    found it is the one that has most of what the reply asks for, and of these the latest.
     """
+    has = F.array(_key(F.col("said"), F.col("quoted")), _key(F.col("said")))
+    asks = F.array(_key(F.col("quoted"), F.col("quoted_twice")), _key(F.col("quoted")))
     parts = materialize(split_quotes(messages).select(
-        "message_id", "said", _key(F.col("said"), F.col("quoted")).alias("full"), _key(F.col("said")).alias("short"),
-        _key(F.col("quoted"), F.col("quoted_twice")).alias("asks_full"), _key(F.col("quoted")).alias("asks_short")), "message-parts")
-
-    def earliest(key: str) -> DataFrame:
-        named = parts.where(f"{key} is not null and message_id is not null")
-        return named.groupBy(F.col(key).alias(f"asks_{key}")).agg(F.min("message_id").alias(f"by_{key}"))
-
-    linked = parts.join(earliest("full"), "asks_full", "left").join(earliest("short"), "asks_short", "left")
-    before = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_full", "by_short")]
-    return linked.select("message_id", F.coalesce(*before).alias("parent_id"), F.coalesce("said", F.lit("")).alias("text"))
+        "message_id", "said", F.array_compact(has).alias("has"), F.array_compact(asks).alias("asks")), "message-parts")
+    known = parts.where("message_id is not null")
+    found = _latest_before(known).groupBy("message_id").agg(F.collect_set("key").alias("keys"), F.collect_set("candidate").alias("candidates"))
+    shared = F.size(F.array_intersect("keys", "has")).alias("shared")
+    parents = (
+        found.select("message_id", "keys", F.explode("candidates").alias("candidate"))
+        .join(known.select(F.col("message_id").alias("candidate"), "has"), "candidate")
+        .groupBy("message_id").agg(F.max(F.struct(shared, "candidate")).alias("best")))
+    return parts.join(parents, "message_id", "left").select(
+        "message_id", F.col("best.candidate").alias("parent_id"), F.coalesce("said", F.lit("")).alias("text"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -179,3 +179,10 @@ def test_conversations_follow_nested_quotes(spark):
     rows = quotations.conversations(spark.createDataFrame(mails, "message_id long, text string")).collect()
     assert {r.message_id: (r.conversation_id, r.depth, r.text) for r in rows} == {
         1: (1, 0, "Hello"), 2: (1, 1, "Yes?"), 3: (3, 0, "Hello"), 4: (1, 2, "No."), 5: (5, 0, ""), 6: (6, 0, "ok"), 7: (1, 3, "Why?")}
+
+
+def test_replies_follow_the_latest_message_that_says_the_same(spark):
+    """Made-up mails; many threads begin alike, and each is answered before the next begins."""
+    mails = [(10 * i + k, text) for i in range(300) for k, text in enumerate(["Hello", "> Hello\nHow are you?", "Hello\n"])]
+    rows = quotations.link_replies(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in rows} == {m: m - 1 if m % 10 == 1 else None for m, _ in mails}
