@@ -3,8 +3,9 @@
 Lines that begin with ``>`` signs are quotes; their number is the nesting level. A reply's
 first level is what its parent said and the second what the parent quoted itself, so the
 hash of both leads to the parent even where many messages say the same. Replies that
-dropped the second level are looked up by the first alone. Each hash leads to the latest
-earlier message that has it. That takes one sorted pass instead of a join, so no rows are
+dropped the second level are looked up by the first alone. Replies that quote only parts are
+looked up by each quoted paragraph and line. Each hash leads to the latest earlier message
+that has it. That takes one sorted pass instead of a join, so no rows are
 added however common a message is, and ranges of ids share the work on a common hash.
 
 Everything is DataFrame functions.
@@ -30,17 +31,27 @@ def _said(lines: Column, level: int) -> Column:
 
 def _key(*parts: Column) -> Column:
     """Hash of passages regardless of case, spacing and line breaks; null if the first is."""
-    plain = [F.lower(F.regexp_replace(F.trim(F.regexp_replace(p, r"\s+", " ")), " +", " ")) for p in parts]
+    plain = [F.lower(F.trim(F.regexp_replace(p, r"\s+", " "))) for p in parts]
     return F.when(parts[0].isNotNull(), F.unhex(F.sha1(F.to_json(F.array(*plain)))))
 
 
+def _passages(lines: Column, level: int) -> Column:
+    """Hashes of the paragraphs and lines at one nesting level; other levels end a paragraph."""
+    text = F.transform(lines, lambda x: F.when(x["level"] == level, x["text"]).otherwise(""))
+    paragraphs = F.split(F.array_join(text, "\n"), r"\n\s*\n")
+    return F.transform(F.filter(F.concat(paragraphs, text), lambda x: x.rlike(r"\S")), lambda x: _key(x))
+
+
 def split_quotes(messages: DataFrame) -> DataFrame:
-    """message_id, what the message says itself, and its first two levels of quotes."""
+    """message_id, what the message says itself, its first two levels of quotes, and the passages of
+    what it says and of the first level."""
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\r?\n"), lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), "[^>]", "")).alias("level"),
         F.regexp_replace(line, QUOTE + " ?", "").alias("text")))
     parsed = messages.select("message_id", lines.alias("lines"))
-    return parsed.select("message_id", *(_said(F.col("lines"), i).alias(n) for i, n in enumerate(("said", "quoted", "quoted_twice"))))
+    return parsed.select(
+        "message_id", *(_said(F.col("lines"), i).alias(n) for i, n in enumerate(("said", "quoted", "quoted_twice"))),
+        *(_passages(F.col("lines"), i).alias(n) for i, n in enumerate(("said_passages", "quoted_passages"))))
 
 
 def _range_of(value: Column, bounds: list, first: int = 0) -> Column:
@@ -86,7 +97,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     has = F.array(_key(F.col("said"), F.col("quoted")), _key(F.col("said")))
     asks = F.array(_key(F.col("quoted"), F.col("quoted_twice")), _key(F.col("quoted")))
     parts = materialize(split_quotes(messages).select(
-        "message_id", "said", F.array_compact(has).alias("has"), F.array_compact(asks).alias("asks")), "message-parts")
+        "message_id", "said", F.array_distinct(F.concat(F.array_compact(has), "said_passages")).alias("has"),
+        F.array_distinct(F.concat(F.array_compact(asks), "quoted_passages")).alias("asks")), "message-parts")
     known = parts.where("message_id is not null")
     found = _latest_before(known).groupBy("message_id").agg(F.collect_set("key").alias("keys"), F.collect_set("candidate").alias("candidates"))
     shared = F.size(F.array_intersect("keys", "has")).alias("shared")

@@ -186,3 +186,11 @@ def test_replies_follow_the_latest_message_that_says_the_same(spark):
     mails = [(10 * i + k, text) for i in range(300) for k, text in enumerate(["Hello", "> Hello\nHow are you?", "Hello\n"])]
     rows = quotations.link_replies(spark.createDataFrame(mails, "message_id long, text string")).collect()
     assert {r.message_id: r.parent_id for r in rows} == {m: m - 1 if m % 10 == 1 else None for m, _ in mails}
+
+
+def test_replies_may_quote_parts(spark):
+    """Made-up mails: a trimmed reply, one that answers line by line, and one whose greeting is more recent elsewhere."""
+    mails = [(1, "Hi all,\n\nThe bus leaves\nat nine.\n\nWho drives?\nWho pays?"), (2, "Hi all,\n\nLunch?"), (3, "> The bus leaves at nine.\nFine."),
+             (4, "> Who drives?\nI do.\n> Who pays?\nYou."), (5, "> Hi all,\n> Who drives?\n> Who pays?\nNot me."), (6, "> Who sings?\nNobody.")]
+    rows = quotations.link_replies(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in rows} == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: None}
