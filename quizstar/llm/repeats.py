@@ -9,8 +9,9 @@ neighbouring windows are handled together:
    ``block`` make a node. The tokens that all its windows share are its core, the tokens in
    any of them its span. A node is one row.
 2. A window can only repeat if the core of its node does. Nodes with a core of their own are done.
-3. Nodes with equal spans repeat as a whole. Where equal cores have different spans, the
-   windows of one node for each span are compared one by one.
+3. Nodes with equal spans at different places repeat as a whole. Where equal cores have
+   different spans, or nodes of a short text share one span at one place, the windows of one
+   node for each span are compared one by one.
 
 Texts are read whole; two equal hashes of 64 bits each decide that windows are equal.
 """
@@ -151,8 +152,7 @@ def remove_repeats(docs: DataFrame, make: Callable[[], Tokens], window: int, blo
         F.min(F.struct("doc_id", "start", "size")).alias("example"), F.max(F.struct("doc_id", "start", "size")).alias("other"))
     whole = nodes.join(spans.where("example <> other").select("core", "span"), ["core", "span"]).select("doc_id", "start", "size")
     # Where every span repeats as a whole, no window is left to compare.
-    differing = spans.groupBy("core").agg(F.count("*").alias("spans"), F.bool_or(F.expr("example = other")).alias("open"))
-    differing = differing.where("spans > 1 and open").select("core")
+    differing = spans.where("example = other").select("core").distinct()
     examples = spans.join(differing, "core")
 
     def windows(of: DataFrame) -> DataFrame:
@@ -160,7 +160,8 @@ def remove_repeats(docs: DataFrame, make: Callable[[], Tokens], window: int, blo
         return listed.mapInArrow(_windows(make, window), "one bigint, two bigint, doc_id bigint, start int")
 
     # Nodes that repeat as a whole are counted for the sake of the others, but need no answer.
-    again = windows(examples).groupBy("one", "two").count().where("count > 1").select("one", "two")
+    again = windows(examples).groupBy("one", "two").agg(*(f(c).alias(f"{n}_{c}") for c in ("doc_id", "start") for n, f in (("least", F.min), ("most", F.max))))
+    again = again.where("least_doc_id < most_doc_id or least_start < most_start").select("one", "two")
     single = windows(examples.where("example = other")).join(again, ["one", "two"]).select("doc_id", "start", F.lit(1).alias("size"))
     return texts.join(_listed(whole.union(single)), "doc_id", "left").mapInArrow(
         _removal(make, window), "doc_id bigint, n_tokens bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

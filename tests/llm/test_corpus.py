@@ -53,7 +53,7 @@ def _without_repeats(parts, window):
 
 @pytest.mark.parametrize("unit", ["words", "bytes"])
 def test_repeats_match_brute_force(spark, unit):
-    texts = _texts(1, 80)
+    texts = [*_texts(1, 80), "x y " * 18 + "x", "xy" * 101 + "x"]
     if unit == "words":
         parts, remove = [WORD.findall(t or "") for t in texts], remove_repeated_words
         left = [" ".join(k).encode() for k in _without_repeats(parts, 35)]
