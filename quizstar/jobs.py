@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizstar.plans import catalog, checks, full_load, loads, models, reports
-from quizstar.plans.warehouse import history_warehouse
+from quizstar.plans import catalog, checks, dashboard, deliveries, enrollments, full_load, loads, models, reports
+from quizstar.plans.warehouse import history_root, history_warehouse
 from quizstar.session import fresh_location
 from quizstar.streaming import attempts as streams
-from quizstar.sources.tables import read_source, source_tables
+from quizstar.sources.tables import read_source, source_tables, stored_tables
+from quizstar.sources.warehouse_store import published_tables
 
 
 def _src(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -416,3 +417,54 @@ def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
 def course_history_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """How course versions evolve, per current category."""
     return reports.course_history_stats(history_warehouse(spark, source_dir).dim_course)
+
+
+# ---------------------------------------------------------------- deliveries, enrollments, dashboard
+
+def _feed_and_log(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _src(spark, source_dir, "quiz_attempt"), _src(spark, source_dir, "attempt_delivery")
+
+
+def quiz_attempt_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delay between taking an attempt and its arrival, per month."""
+    return deliveries.quiz_attempt_latency(*_feed_and_log(spark, source_dir))
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's attempts and pass rate as known at its end, beside the final figures."""
+    return deliveries.month_close_restatement(*_feed_and_log(spark, source_dir))
+
+
+def lateness_limit_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries that a stream would drop under each lateness limit."""
+    return deliveries.lateness_limit_loss(*_feed_and_log(spark, source_dir))
+
+
+def load_fact_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the enrollment fact of the history warehouse: one row per enrollment at its date's price."""
+    dim_course = history_warehouse(spark, source_dir).dim_course
+    return enrollments.load_fact_enrollment(_src(spark, source_dir, "enrollment"), dim_course, history_root(spark, source_dir))
+
+
+def enrollment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per historical category and quarter, beside the same enrollments at today's prices."""
+    dim_course = history_warehouse(spark, source_dir).dim_course
+    fact = enrollments.published_enrollments(spark, history_root(spark, source_dir))
+    return enrollments.enrollment_revenue(fact or load_fact_enrollment(spark, source_dir), dim_course)
+
+
+def enrollment_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each enrolled student first attempted a course's quizzes and had attempted all of them."""
+    names = ("enrollment", "quiz_attempt", "quiz", "course_module")
+    return enrollments.enrollment_milestones(*[_src(spark, source_dir, name) for name in names])
+
+
+def dashboard_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the table behind the dashboard's five visuals, checked against their reports."""
+    return dashboard.dashboard_summary(history_warehouse(spark, source_dir), history_root(spark, source_dir) + "/dashboard")
+
+
+def list_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names of the source tables, listed apart from the warehouse published beside them."""
+    warehouse = published_tables(spark, history_root(spark, source_dir))
+    return checks.list_source_tables(stored_tables(spark, source_dir).union(warehouse))

@@ -88,56 +88,6 @@ def scd2_merge(
     differing rows of one key stop the job.
     """
     attrs = [c for c in source.columns if c not in keys]
-    n = F.count(F.lit(1))
-    parts = []
-    for c in attrs:
-        parts += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
-    agg = source.groupBy(*keys).agg(n.alias("_rows"), *parts)
-    conflict = reduce(
-        lambda a, b: a | b,
-        [(F.col(f"_lo_{c}") != F.col(f"_hi_{c}"))
-         | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("_rows"))) for c in attrs],
-        F.lit(False),
-    )
-    failure = F.when(conflict, F.raise_error(F.lit("source: a key occurs on differing rows")))
-    # The check feeds the first key column, so it cannot be pruned away.
-    first_key = F.coalesce(failure, F.col(keys[0])).alias(keys[0])
-    return agg.select(first_key, *keys[1:], *[F.col(f"_lo_{c}").alias(c) for c in attrs])
-
-
-def scd2_merge(
-    dim: DataFrame | None,
-    source: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    run_date: dt.date,
-    initial_date: dt.date = DEFAULT_INITIAL_DATE,
-    key_col: str = "course_key",
-    next_key: int | None = None,
-    null_safe: bool = False,
-    check_current: bool = False,
-    collapse_copies: bool = False,
-    start_col: str = "effective_date",
-    end_col: str = "end_date",
-    current_col: str = "is_current",
-) -> tuple[DataFrame, int]:
-    """Merge one source extract into a versioned dimension.
-
-    ``source`` holds the business ``keys`` and the attribute columns (``tracked`` plus
-    any carried along). ``dim`` is the previous dimension, or None for an empty one.
-    New versions are keyed ``next_key, next_key + 1, ...`` in key order (by default
-    one past the largest existing key). Returns the merged dimension and the next
-    free key. Raises when the source repeats a key, and with ``check_current`` also when
-    a member has two current rows (the merge itself never creates such a member).
-
-    ``source_rows`` is a known upper bound on the source's row count. When it is at
-    most :data:`SINGLE_TASK_KEYING_ROWS` (and ``next_key`` is given), the repeated-key
-    check (``raise_error``) and the numbering (one window over the new versions) run
-    inside the job that writes the merge, with no extra passes; the number of new
-    versions is then unknown until that job ran, so -1 is returned as the next key
-    and the caller reads the new largest key from the written result.
-    """
-    attrs = [c for c in source.columns if c not in keys]
     out_cols = [key_col, *keys, *attrs, start_col, end_col, current_col]
     if collapse_copies:
         source = one_row_per_key(source, keys)

@@ -6,6 +6,7 @@ check returns counts (zeros included) and never collects rows to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,9 @@ PRIMARY_KEYS = {
     "fact_quiz_attempt": "attempt_key",
 }
 
+# Name patterns of the warehouse's tables in a database that also holds the source tables.
+WAREHOUSE_PATTERNS = ("dim_%", "fact_%")
+
 # Fact column -> dimension it references (the dimension's key has the same name).
 FOREIGN_KEYS = {
     "student_key": "dim_student",
@@ -126,10 +130,32 @@ def _type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def profile_tables(src: SourceTables) -> DataFrame:
-    """Per source column: declared type, nullability, row count and NULL count."""
+def matches_none(name: Column, patterns: Sequence[str]) -> Column:
+    """True where ``name`` matches none of the LIKE patterns, each of which must match it whole."""
+    return reduce(lambda kept, pattern: kept & ~name.like(pattern), patterns, F.lit(True))
+
+
+def list_source_tables(catalog: DataFrame, exclude_like: Sequence[str] = WAREHOUSE_PATTERNS) -> DataFrame:
+    """Names in a catalog (``table_name``) that holds source and warehouse tables, without the latter.
+
+    In a pattern ``%`` stands for any text and ``_`` for any single character, so the default
+    patterns also leave out a table named ``dimension``. Tables without rows are listed.
+    """
+    return catalog.where(matches_none(F.col("table_name"), exclude_like)).select("table_name").distinct().orderBy("table_name")
+
+
+def profile_tables(src: SourceTables, exclude_like: Sequence[str] = ()) -> DataFrame:
+    """Per source column: declared type, nullability, row count and NULL count.
+
+    Tables whose names match a pattern of ``exclude_like`` are left out before any is read.
+    """
+    spark = src.category.sparkSession
+    names = spark.createDataFrame([(t,) for t in SOURCE_SCHEMAS], "table_name string")
+    wanted = {r[0] for r in list_source_tables(names, exclude_like).collect()} if exclude_like else set(SOURCE_SCHEMAS)
     frames = []
     for table, df in src.as_dict().items():
+        if table not in wanted:
+            continue
         schema = SOURCE_SCHEMAS[table]
         cols = [f.name for f in schema.fields]
         agg = df.agg(_n().alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

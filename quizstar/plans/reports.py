@@ -59,7 +59,12 @@ def pass_rate_rollup(wh: Warehouse) -> DataFrame:
     per_course = _by_course(wh.fact_quiz_attempt).join(
         wh.dim_course.select("course_key", "category"), "course_key"
     )
-    rolled = per_course.rollup("category").agg(
+    return category_pass_rates(per_course)
+
+
+def category_pass_rates(groups: DataFrame) -> DataFrame:
+    """Pass rate per category and in total, from groups with ``category``, ``n`` and ``passed``."""
+    rolled = groups.rollup("category").agg(
         F.sum("n").alias("total_attempts"), F.sum("passed").alias("passed_attempts")
     )
     out = _or_total_of_nothing(rolled).select(
@@ -78,7 +83,12 @@ def score_cube(wh: Warehouse) -> DataFrame:
         .join(wh.dim_course.select("course_key", "category"), "course_key")
         .join(wh.dim_date.select("date_key", "quarter"), "date_key")
     )
-    cubed = per.cube("category", "quarter").agg(
+    return category_quarter_means(per)
+
+
+def category_quarter_means(groups: DataFrame) -> DataFrame:
+    """Mean scores of the cube, from groups with ``category``, ``quarter``, ``n`` and ``score_sum``."""
+    cubed = groups.cube("category", "quarter").agg(
         F.sum("n").alias("attempts"), F.sum("score_sum").alias("score_sum")
     )
     out = _or_total_of_nothing(cubed).select(
@@ -97,16 +107,20 @@ def instructor_ranking(wh: Warehouse) -> DataFrame:
     """
     per = (
         wh.fact_quiz_attempt.groupBy("instructor_key")
-        .agg(_n().alias("n"), F.sum("score").alias("s"))
-        .join(wh.dim_instructor.select("instructor_key", "name"), "instructor_key")
-        .groupBy("name")
-        .agg(F.sum("n").alias("total_attempts"), F.sum("s").alias("s"))
+        .agg(_n().alias("n"), F.sum("score").alias("score_sum"))
+        .join(wh.dim_instructor.select("instructor_key", F.col("name").alias("instructor_name")), "instructor_key")
     )
+    return ranked_names(per)
+
+
+def ranked_names(groups: DataFrame) -> DataFrame:
+    """Names by mean score, from groups with ``instructor_name`` (never NULL), ``n`` and ``score_sum``."""
+    per = groups.groupBy("instructor_name").agg(F.sum("n").alias("total_attempts"), F.sum("score_sum").alias("s"))
     ranked = competition_rank(
         per.withColumn("_mean", unrounded_mean("s", "total_attempts")), "_mean", "score_rank"
     )
     return ranked.select(
-        F.col("name").alias("instructor_name"),
+        "instructor_name",
         F.col("total_attempts").cast("long").alias("total_attempts"),
         exact_mean("s", "total_attempts").alias("avg_score"),
         F.col("score_rank").cast("int").alias("score_rank"),
@@ -116,8 +130,14 @@ def instructor_ranking(wh: Warehouse) -> DataFrame:
 def time_bucket_scores(wh: Warehouse) -> DataFrame:
     """Mean score per time-spent band beside the unweighted mean of the band means."""
     bands = wh.fact_quiz_attempt.groupBy(time_band("time_spent_seconds").alias("time_bucket")).agg(
-        _n().alias("attempts"), F.sum("score").alias("s")
+        _n().alias("n"), F.sum("score").alias("score_sum")
     )
+    return band_means(bands)
+
+
+def band_means(groups: DataFrame) -> DataFrame:
+    """Mean scores of duration bands, from groups with ``time_bucket``, ``n`` and ``score_sum``."""
+    bands = groups.groupBy("time_bucket").agg(F.sum("n").alias("attempts"), F.sum("score_sum").alias("s"))
     mean = unrounded_mean("s", "attempts")
     overall = F.sum(mean).over(Window.partitionBy()) / F.count(F.lit(1)).over(Window.partitionBy())
     return bands.select(
@@ -130,7 +150,12 @@ def time_bucket_scores(wh: Warehouse) -> DataFrame:
 
 def attempt_funnel(wh: Warehouse) -> DataFrame:
     """Attempt rows per attempt number as a share of the lowest attempt number's count."""
-    steps = wh.fact_quiz_attempt.groupBy("attempt_number").agg(_n().alias("n"))
+    return funnel_steps(wh.fact_quiz_attempt.groupBy("attempt_number").agg(_n().alias("n")))
+
+
+def funnel_steps(groups: DataFrame) -> DataFrame:
+    """The funnel from groups with ``attempt_number`` and ``n``."""
+    steps = groups.groupBy("attempt_number").agg(F.sum("n").alias("n"))
     first = F.first("n").over(Window.orderBy("attempt_number"))
     return steps.select(
         F.col("attempt_number").cast("int").alias("attempt_number"),

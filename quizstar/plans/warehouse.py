@@ -104,6 +104,11 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
+def history_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the history warehouse of these source files is published."""
+    return f"{work_root(spark)}/history-warehouse/{source_fingerprint(spark, source_dir)}"
+
+
 _BUILT: dict[tuple[int, str], Warehouse] = {}
 
 
@@ -115,11 +120,10 @@ def history_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     same unchanged files read it instead of rebuilding. A build that stopped midway
     has no log row and is ignored.
     """
-    fp = source_fingerprint(spark, source_dir)
-    cache_key = (id(spark), fp)
+    root = history_root(spark, source_dir)
+    cache_key = (id(spark), root)
     if cache_key in _BUILT:
         return _BUILT[cache_key]
-    root = f"{work_root(spark)}/history-warehouse/{fp}"
     published = read_published(spark, root, WAREHOUSE_TABLES)
     if published is None:
         built = build_history_warehouse(source_tables(spark, source_dir))

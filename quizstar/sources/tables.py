@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _B, _I, _S = T.LongType(), T.IntegerType(), T.StringType()
@@ -48,6 +49,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The receiving side's log of the attempt feed, kept apart from the platform's own tables.
+FEED_SCHEMAS: dict[str, T.StructType] = {
+    "attempt_delivery": _schema(("delivery_id", _B), ("attempt_id", _B), ("arrived_at", T.TimestampNTZType())),
+}
+
 # Columns each extract guarantees to be filled; everything else may hold NULL.
 SOURCE_NOT_NULL: dict[str, frozenset[str]] = {
     "category": frozenset({"category_id"}),
@@ -80,7 +86,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     The check compares the Parquet footer schema (no data is scanned); the returned
     DataFrame is read with the declared schema so scans prune and push filters.
     """
-    declared = SOURCE_SCHEMAS[name]
+    declared = (SOURCE_SCHEMAS | FEED_SCHEMAS)[name]
     path = table_path(source_dir, name)
     found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     wrong = [
@@ -94,6 +100,16 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
+def stored_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``table_name`` of every declared source table found in the folder, with or without rows.
+
+    Spark lists the files, so any storage that it reads works; contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(source_dir, "*"))
+    name = F.regexp_extract("path", r"/([^/]+)\.parquet(/|$)", 1)
+    return files.select(name.alias("table_name")).distinct().where(F.col("table_name").isin(*SOURCE_SCHEMAS, *FEED_SCHEMAS))
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The platform's source extracts as DataFrames."""

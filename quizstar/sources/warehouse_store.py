@@ -3,8 +3,9 @@
 A run writes every table to ``<root>/runs/<run_id>/<table>``. Only after all tables
 are written and validated does it append one row to the run log
 ``<root>/_published`` (a Parquet dataset); that append is the completion marker.
-Readers take the newest logged run, so a stopped or rejected run is never visible:
-its folder has no log row and is simply ignored, and the previous run stays readable.
+Readers take each table from the newest logged run that wrote it, so a run may replace a
+single table, and a stopped or rejected run is never visible: its folder has no log row and
+is simply ignored, and the previous run stays readable.
 """
 
 from __future__ import annotations
@@ -59,11 +60,21 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
 
 
 def read_published(spark: SparkSession, root: str, tables: tuple[str, ...]) -> dict[str, DataFrame] | None:
-    run_id = latest_run(spark, root)
-    if run_id is None:
+    """Each table as the newest run that wrote it left it; None unless all were published."""
+    log = published_log(spark, root)
+    if log is None:
         return None
-    base = run_path(root, run_id)
-    return {t: spark.read.parquet(f"{base}/{t}") for t in tables}
+    newest = log.groupBy("table_name").agg(F.max(F.struct("published_at", "run_id")).alias("run")).select("table_name", "run.run_id")
+    runs = dict(newest.collect())
+    if not runs.keys() >= set(tables):
+        return None
+    return {t: spark.read.parquet(f"{run_path(root, runs[t])}/{t}") for t in tables}
+
+
+def published_tables(spark: SparkSession, root: str) -> DataFrame:
+    """``table_name`` of every table that some run has published."""
+    log = published_log(spark, root)
+    return spark.createDataFrame([], "table_name string") if log is None else log.select("table_name").distinct()
 
 
 def publish(
