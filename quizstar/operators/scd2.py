@@ -59,6 +59,21 @@ def one_row_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return agg.select(first_key, *keys[1:], *[F.col(f"_lo_{c}").alias(c) for c in attrs])
 
 
+def versions_to_open(
+    current: DataFrame | None, source: DataFrame, keys: Sequence[str], tracked: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """Source rows that start a version: members without a current one, or with a tracked change.
+
+    A history that keeps only these rows per run is complete, since each version ends where
+    the member's next one begins. ``source`` holds each key once.
+    """
+    if current is None:
+        return source
+    known = current.select(*keys, *[F.col(c).alias(f"_c_{c}") for c in tracked], F.lit(True).alias("_known"))
+    compared = source.select("*", *[F.col(c).alias(f"_s_{c}") for c in tracked]).join(known, list(keys), "left")
+    return compared.where(F.col("_known").isNull() | _changed(tracked, null_safe)).select(*source.columns)
+
+
 def scd2_merge(
     dim: DataFrame | None,
     source: DataFrame,

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizstar.functions.dates import cohort_label, date_key
 from quizstar.operators.calendar import date_spine, insert_missing
 from quizstar.operators.keys import surrogate_keys
 from quizstar.operators.scd1 import assert_unique, scd1_upsert
-from quizstar.operators.scd2 import DEFAULT_INITIAL_DATE, scd2_merge
+from quizstar.operators.scd2 import DEFAULT_INITIAL_DATE, one_row_per_key, scd2_merge, versions_to_open
 from quizstar.operators.temporal import point_in_time_join
-from quizstar.session import materialize
+from quizstar.session import fresh_location, materialize
 
 PASS_MARK = 60
 
@@ -127,23 +127,36 @@ def course_history_replay(
 ) -> DataFrame:
     """Rebuild the full course history by replaying the Type 2 load per extract.
 
-    Starting from an empty dimension, each distinct ``snapshot_date`` ``d`` (ascending)
-    is one load with ``run_date = d``; repeated identical rows count once. The
-    dimension is written after every run so keys of earlier runs never move.
+    Starting from an empty dimension, each distinct ``snapshot_date`` (ascending) is one
+    merge; repeated identical rows count once. A run writes only the versions that it opens:
+    a course's next version closes the one before. Runs are never rewritten and keys follow
+    (run, course_id), so a key stays as its run fixed it.
     """
-    dim: DataFrame | None = None
-    next_key = 1
-    wanted = ["course_id", "title", "category_id", "instructor_id", "price"]
+    spark = course_snapshot.sparkSession
+    runs = fresh_location(spark, "course-versions")
+    schema = "run_date date, course_id bigint, title string, category string, price decimal(6,2)"
+    written: list[str] = []
     for d in snapshot_dates(course_snapshot):
-        extract = course_snapshot.where(F.col("snapshot_date") == F.lit(d)).select(*wanted)
-        dim, next_key = load_dim_course(
-            extract, category, dim, run_date=d, initial_date=initial_date, next_key=next_key,
-            collapse_copies=True,
-        )
-    if dim is None:
-        spark = course_snapshot.sparkSession
+        extract = course_snapshot.where(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date")
+        source = one_row_per_key(course_source(extract, category), ["course_id"])
+        current = None
+        if written:
+            latest = F.max_by(F.struct(*COURSE_TRACKED), "run_date").alias("latest")
+            current = spark.read.schema(schema).parquet(*written).groupBy("course_id").agg(latest).select("course_id", "latest.*")
+        opened = versions_to_open(current, source, ["course_id"], COURSE_TRACKED)
+        written.append(f"{runs}/{d}")
+        opened.select(F.lit(d).alias("run_date"), "course_id", "title", "category", "price").write.parquet(written[-1])
+    if not written:
         return spark.createDataFrame([], _dim_course_schema())
-    return dim
+    keyed, _ = surrogate_keys(spark.read.schema(schema).parquet(*written), "course_key", ["run_date", "course_id"])
+    course = Window.partitionBy("course_id").orderBy("run_date")
+    following = F.lead("run_date").over(course)
+    first = F.row_number().over(course) == 1
+    return materialize(keyed.select(
+        "course_key", "course_id", "title", "category", "price",
+        F.when(first, F.lit(initial_date)).otherwise(F.col("run_date")).alias("effective_date"),
+        F.date_sub(following, 1).alias("end_date"), following.isNull().alias("is_current"),
+    ), "dim_course_runs")
 
 
 def _dim_course_schema():
