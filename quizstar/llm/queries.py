@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizstar.llm import byte_repeats, decontaminate, mixing, near_duplicates, quality, recompression, toxicity, warc
+from quizstar.llm import byte_repeats, decontaminate, languages, merkle, mixing, near_duplicates, quality, recompression, toxicity, warc
+from quizstar.llm import search as lexical
 from quizstar.llm import token_files as tokens_of
 
 END_OF_DOCUMENT = 2
@@ -74,3 +76,37 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur elsewhere."""
     left = byte_repeats.remove_repeated_bytes(_table(spark, folder, "documents"))
     return left.select("doc_id", F.col("n_tokens").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its words."""
+    return lexical.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that state theirs."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = languages.identify(docs, languages.fit_languages(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents and, per document, its proof against a changed text.
+
+    A third of the documents have the capitals A to Z of their text lower-cased before their
+    proof is checked, which it must notice.
+    """
+    docs = _table(spark, folder, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("lang", "doc_id", merkle.leaf_hash(*fields, F.col("text")).alias("hash"),
+                         F.when(tampered, merkle.leaf_hash(*fields, changed)).alias("changed"))
+    manifest = merkle.write_manifest(leaves, "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["left"], s["right"])), "")
+    proven = merkle.proofs(manifest).select(
+        "doc_id", F.col("hash").alias("leaf"), "subroot", F.lit(manifest.root).cast("string").alias("root"),
+        merkle.digest(siblings).alias("proof_sha256"),
+        merkle.folded_root(F.coalesce("changed", "hash"), F.col("proof")).alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
