@@ -110,6 +110,7 @@ def write_manifest(leaves: DataFrame, group: str, key: str) -> Manifest:
     Leaves ascend by ``key``, equal keys by hash; groups by their UTF-8 bytes. Null comes
     first in both. Further columns stay with the leaves. A table without rows has no root.
     """
+    leaves = materialize(leaves, "merkle-leaves")  # sorting reads its input twice: hashes, not texts
     first = [F.col(group).asc_nulls_first(), F.col(key).asc_nulls_first(), F.col("hash")]
     numbered, _ = surrogate_keys(leaves, "place", first, start=0)
     groups = materialize(numbered.groupBy(F.col(group).alias("member")).agg(
