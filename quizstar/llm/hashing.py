@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 BLOCK = 1 << 20
+LONG = 256
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +53,20 @@ class SpanHasher:
         return mixed((sums[ends] - sums[starts]) * self.down[starts])
 
     def byte_spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The same for ascending spans of bytes, in blocks so that memory stays small."""
+        """The same for ascending spans of bytes, in blocks so that memory stays small.
+
+        Polynomials modulo a power of two are equal for some different texts of a thousand
+        bytes, whatever the base, so spans over ``LONG`` bytes get a cryptographic hash.
+        """
         out, i = np.empty(len(starts), np.uint64), 0
         while i < len(starts):
             low = starts[i]
             j = max(i + 1, int(np.searchsorted(ends, low + BLOCK, "right")))
             out[i:j] = self.spans(self.codes[data[low:ends[j - 1]]], starts[i:j] - low, ends[i:j] - low)
             i = j
+        for i in np.flatnonzero(ends - starts > LONG):
+            digest = blake2b(digest_size=8)
+            for at in range(starts[i], ends[i], BLOCK):
+                digest.update(self.codes[data[at:min(at + BLOCK, ends[i])]])
+            out[i] = int.from_bytes(digest.digest(), "little")
         return out
