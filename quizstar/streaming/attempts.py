@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -153,67 +152,57 @@ SESSION_GAP_SECONDS = 30 * 60
 SESSION_SCHEMA = (
     "student_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, attempts bigint, quizzes bigint"
 )
-_SESSION_STATE = "ids array<bigint>, micros array<bigint>, quizzes array<bigint>"
-
-
-def sessions_of(ids: np.ndarray, micros: np.ndarray, quizzes: np.ndarray, gap_seconds: int) -> pd.DataFrame:
-    """Sessions of one student's attempts: a new one starts after a gap over ``gap_seconds``."""
-    order = np.lexsort((ids, micros))
-    ts, qz = micros[order], quizzes[order]
-    breaks = np.concatenate([[True], np.diff(ts) > gap_seconds * 1_000_000])
-    sid = np.cumsum(breaks)
-    frame = pd.DataFrame({"sid": sid, "ts": ts, "quiz": qz})
-    g = frame.groupby("sid")
-    out = pd.DataFrame({
-        "session_start": g["ts"].min(), "session_end": g["ts"].max(),
-        "attempts": g["ts"].size(), "quizzes": g["quiz"].nunique(),
-    }).reset_index(drop=True)
-    for c in ("session_start", "session_end"):
-        out[c] = pd.to_datetime(out[c], unit="us")
-    return out
+_SESSION_STATE = "starts array<bigint>, ends array<bigint>, attempts array<bigint>, quizzes array<array<bigint>>"
+
+
+def merge_sessions(sessions: list[tuple[int, int, int, set[int]]], gap_seconds: int = SESSION_GAP_SECONDS) -> list[tuple[int, int, int, set[int]]]:
+    """Join sessions (start, end, attempts, quizzes; times in microseconds) at most ``gap_seconds`` apart.
+
+    A single attempt is a session of its own, so new attempts and known sessions merge alike.
+    """
+    merged: list[tuple[int, int, int, set[int]]] = []
+    for start, end, attempts, quizzes in sorted(sessions, key=lambda s: s[:2]):
+        if merged and start - merged[-1][1] <= gap_seconds * 1_000_000:
+            first, last, before, seen = merged.pop()
+            start, end, attempts, quizzes = first, max(last, end), before + attempts, seen | quizzes
+        merged.append((start, end, attempts, quizzes))
+    return merged
 
 
 def _update_sessions(key, batches, state):
-    """Merge a student's new attempts into the kept ones and re-emit their sessions."""
-    (student_id,) = key
-    if state.exists:
-        ids, micros, quizzes = state.get
-        ids, micros, quizzes = list(ids), list(micros), list(quizzes)
-    else:
-        ids, micros, quizzes = [], [], []
-    seen = set(ids)
-    for pdf in batches:
-        for a, m, q in zip(pdf["attempt_id"], pdf["micros"], pdf["quiz_id"]):
-            if a not in seen:
-                seen.add(a)
-                ids.append(int(a))
-                micros.append(int(m))
-                quizzes.append(int(q))
-    state.update((ids, micros, quizzes))
-    out = sessions_of(np.array(ids), np.array(micros), np.array(quizzes), SESSION_GAP_SECONDS)
-    out.insert(0, "student_id", student_id)
-    yield out[["student_id", "session_start", "session_end", "attempts", "quizzes"]]
+    """Merge a student's new attempts into the kept sessions and re-emit them."""
+    sessions = [(s, e, n, set(q)) for s, e, n, q in zip(*state.get)] if state.exists else []
+    for batch in batches:
+        # One batch at a time, so that a student's first load is never held whole.
+        new = [(int(m), int(m), 1, {q}) for m, q in zip(batch["micros"], batch["quiz_id"])]
+        sessions = merge_sessions(sessions + new)
+    starts, ends, attempts, quizzes = map(list, zip(*sessions))
+    state.update((starts, ends, attempts, [sorted(map(int, q)) for q in quizzes]))
+    yield pd.DataFrame({
+        "student_id": key[0], "session_start": pd.to_datetime(starts, unit="us"), "session_end": pd.to_datetime(ends, unit="us"),
+        "attempts": attempts, "quizzes": [len(q) for q in quizzes]})
 
 
 def stream_student_sessions(feed: DataFrame, paths: StreamPaths) -> DataFrame:
     """Study sessions per student (gaps over thirty minutes split them).
 
-    State per student holds the attempt ids, times and quizzes seen so far, so a late
-    attempt can join or merge sessions; each micro-batch re-emits the sessions of the
-    students it touched, and readers keep each student's newest emission.
+    Copies of an attempt are dropped by its id, which has state of its own. State per student
+    holds the sessions so far, not their attempts; a late attempt can join or merge them. Each
+    micro-batch re-emits the sessions of the students it touched, and readers keep each
+    student's newest emission.
     """
     spark = feed.sparkSession
     use_rocksdb_state(spark)
-    # attempt_date has no zone: its clock time is counted as if in UTC, whatever the session's zone is.
-    micros = F.unix_micros(F.from_utc_timestamp(F.col("attempt_date").cast("timestamp"), F.current_timezone()))
-    rows = feed.where(F.col("attempt_date").isNotNull()).select(
-        "student_id", "attempt_id", "quiz_id", micros.alias("micros")
-    )
+    # attempt_date has no zone, so it is counted from an instant without one.
+    since = F.col("attempt_date") - F.lit("1970-01-01").cast("timestamp_ntz")
+    micros = (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")
+    rows = feed.where(F.col("attempt_date").isNotNull()).dropDuplicates(["attempt_id"]).select(
+        "student_id", "quiz_id", micros.alias("micros"))
     sessions = rows.groupBy("student_id").applyInPandasWithState(
-        _update_sessions, SESSION_SCHEMA, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+        _update_sessions, SESSION_SCHEMA, _SESSION_STATE, "append", GroupStateTimeout.NoTimeout
     )
     _run_to_end(
-        sessions.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
+        sessions.writeStream.outputMode("append").option("checkpointLocation", paths.checkpoint)
         .foreachBatch(_batch_writer(paths.output))
     )
     return latest_per_key(spark, paths.output, ["student_id"]).orderBy("student_id", "session_start")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -11,6 +12,7 @@ from quizstar.plans import catalog, loads
 from quizstar.plans.warehouse import history_warehouse
 from quizstar.sources.tables import SOURCE_SCHEMAS, read_source, source_tables
 from quizstar.streaming import attempts as streams
+from quizstar.streaming.attempts import merge_sessions as merged
 
 
 def _split_feed(spark, source: str, parts: int = 4) -> tuple[str, list[str]]:
@@ -101,11 +103,26 @@ def test_sessions_merge_across_batches(spark, source):
 
 
 def test_sessions_join_at_exactly_thirty_minutes():
-    import numpy as np
-
     minute = 60_000_000
-    out = streams.sessions_of(np.array([1, 2, 3]), np.array([0, 30 * minute, 61 * minute]), np.array([5, 5, 6]), 1800)
-    assert list(out["attempts"]) == [2, 1]
+    attempts = [(at * minute, at * minute, 1, {quiz}) for at, quiz in ((61, 6), (0, 5), (30, 5))]
+    assert merged(attempts) == [(0, 30 * minute, 2, {5}), (61 * minute, 61 * minute, 1, {6})]
+    # A late attempt half-way joins both.
+    assert merged([*merged(attempts), (45 * minute, 45 * minute, 1, {5})]) == [(0, 61 * minute, 4, {5, 6})]
+
+
+def test_session_times_have_no_zone(spark, tmp_path):
+    """In New York the clock skips from 2:00 to 3:00 on this day; the attempts' own clock doesn't."""
+    at = [dt.datetime(2024, 3, 10, 1, 45), dt.datetime(2024, 3, 10, 2, 10, 0, 5), dt.datetime(2024, 3, 10, 3, 30)]
+    rows = [(i, 1, i, t, 50, 60, 1) for i, t in enumerate(at)]
+    spark.createDataFrame(rows, SOURCE_SCHEMAS["quiz_attempt"]).write.parquet(str(tmp_path / "feed"))
+    paths = streams.StreamPaths(checkpoint=str(tmp_path / "ck"), output=str(tmp_path / "out"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = streams.stream_student_sessions(streams.attempt_feed(spark, str(tmp_path / "feed")), paths)
+        assert [tuple(r) for r in out.collect()] == [(1, at[0], at[1], 2, 2), (1, at[2], at[2], 1, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_loads_used_by_streams_are_shared():
