@@ -23,7 +23,8 @@ from quizstar.llm.storage import open_file, spread, write_file
 from quizstar.session import fresh_location, materialize
 
 FILE_IDS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+JOINED_PIECES = 20_000
 
 
 class WordEncoder:
@@ -45,11 +46,15 @@ class WordEncoder:
         self.letter = ((byte | 32) >= 97) & ((byte | 32) <= 122) & (byte < 128)
         added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.after_letter = (byte < 128) & ~self.letter & ~np.isin(byte, list(added.encode()))
+        # Byte-level tokens write a white-space byte b as the character 256 + b.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins_blank = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.begins_blank[[i for t, i in vocabulary.items() if t and ord(t[0]) - 256 in (9, 10, 11, 12, 13, 32)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.first = np.empty(0, np.uint64), np.zeros(1, np.int64)
-        self.ids = np.empty(0, np.uint32)
+        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.first, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where pieces begin. A character that may be white space beyond ASCII (it begins
@@ -63,17 +68,43 @@ class WordEncoder:
         cut[offsets] = True
         return np.flatnonzero(cut[:-1])
 
-    def _encode_new(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        """Remember the ids of new pieces; few at a time, as the library's results are large."""
-        flat, lengths = [self.ids], [np.diff(self.first)]
+    def _encode_apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces in a row and how many each has; few at a time, as the library's results are large."""
+        flat, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for at in range(0, len(pieces), 5000):
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at:at + 5000], add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths[-1].sum())))
-        all_hashes, counts = np.r_[self.hashes, hashes], np.concatenate(lengths)
-        order = np.argsort(all_hashes)
-        self.hashes, self.first = all_hashes[order], np.r_[0, np.cumsum(counts[order])]
-        self.ids = np.concatenate(flat)[_ranges((np.cumsum(counts) - counts)[order], counts[order])]
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(flat), np.concatenate(sizes)
+
+    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces whose only blank is their first character, as one text.
+
+        Each then begins at a token that begins with a blank, which saves the library most of
+        its work for every single result.
+        """
+        flat, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for at in range(0, len(pieces), JOINED_PIECES):
+            some = pieces[at:at + JOINED_PIECES]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            counts = np.diff(np.flatnonzero(self.begins_blank[ids]), append=len(ids))
+            if len(counts) != len(some):  # an added token took a piece's blank
+                ids, counts = self._encode_apart(some)
+            flat.append(ids)
+            sizes.append(counts)
+        return np.concatenate(flat), np.concatenate(sizes)
+
+    def _encode_new(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Remember the ids of new pieces, given in ascending order of their hashes."""
+        plain = np.fromiter((p[0] in " \t\n\r\v\f" and p[1:].split() == [p[1:]] for p in pieces), bool, len(pieces))
+        joined, one = self._encode_joined([p for p, x in zip(pieces, plain, strict=True) if x])
+        apart, other = self._encode_apart([p for p, x in zip(pieces, plain, strict=True) if not x])
+        sizes = np.r_[one, other]
+        first = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, joined, apart])
+        all_hashes = np.r_[self.hashes, hashes[plain], hashes[~plain]]
+        order = np.argsort(all_hashes, kind="stable")  # quick, as it merges three sorted runs
+        self.hashes, self.first, self.sizes = all_hashes[order], np.r_[self.first, first][order], np.r_[self.sizes, sizes][order]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
@@ -89,7 +120,7 @@ class WordEncoder:
         raw, places = data.tobytes(), example[new]
         self._encode_new(distinct[new], [raw[s:e].decode() for s, e in zip(starts[places].tolist(), ends[places].tolist(), strict=True)])
         word = np.searchsorted(self.hashes, distinct)[piece]
-        counts = np.diff(self.first)[word]
+        counts = self.sizes[word]
         total = np.r_[0, np.cumsum(counts)]
         return self.ids[_ranges(self.first[word], counts)], np.diff(total[np.searchsorted(starts, offsets)])
 
