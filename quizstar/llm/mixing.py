@@ -10,6 +10,7 @@ each iteration is one aggregation in which every document's rate is worked out a
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 import numpy as np
@@ -17,12 +18,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizstar.llm.text_model import SparseRows, labelled_sample, minimise, tokens, vocabulary_of
+from quizstar.llm.text_model import TOKEN, SparseRows, labelled_sample, minimise, vocabulary_of
 from quizstar.session import materialize
 
 PENALTY = 2e-4
 MAX_STEPS = 60
 TOLERANCE = 1e-6
+#: A gap to the targets of more than this share of all tokens is reported.
+MISSED = 1e-3
+#: Most copies that a document may be used for.
+MOST = 4.0
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, domains: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -51,48 +56,55 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, domains: int
 
 
 def memberships(weights: dict[str, np.ndarray], offsets: np.ndarray, text: Column) -> Column:
-    """Probability of each domain for a text, as an array; null or empty texts get the offsets' odds."""
+    """``n_tokens`` of a text and ``p``, its probability for each domain.
+
+    A null or blank text has no tokens, and the offsets alone decide its probabilities.
+    """
     number = {t: i for i, t in enumerate(weights)}
     table = np.array(list(weights.values())).reshape(-1, len(offsets))
 
-    @F.pandas_udf("array<double>")
-    def posterior(texts: pd.Series) -> pd.Series:
-        out = []
+    @F.pandas_udf("n_tokens bigint, p array<double>")
+    def posterior(texts: pd.Series) -> pd.DataFrame:
+        sizes, out = [], []
         for text in texts:
-            known = sorted(number[t] for t in number.keys() & tokens(text))
+            found = TOKEN.findall(text.lower()) if text else []
+            known = sorted(number[t] for t in number.keys() & set(found))
             score = offsets + table[np.array(known, dtype=int)].sum(axis=0)
             p = np.exp(score - score.max())
+            sizes.append(len(found))
             out.append(p / p.sum())
-        return pd.Series(out)
+        return pd.DataFrame({"n_tokens": sizes, "p": out})
 
     return posterior(text)
 
 
-def _rate(steps: list[np.ndarray]) -> Column:
-    """The rate after all steps: each moves it along the memberships, then stops it at zero."""
+def _rate(steps: list[np.ndarray], most: float = MOST) -> Column:
+    """The rate after all steps: each moves it along the memberships, then keeps it from zero to ``most``."""
     def move(rate: Column, step: np.ndarray) -> Column:
         change = reduce(lambda a, b: a + b, (F.col("p")[d] * float(c) for d, c in enumerate(step)))
-        return F.greatest(F.lit(0.0), rate - change)
+        return F.least(F.lit(float(most)), F.greatest(F.lit(0.0), rate - change))
 
     return reduce(move, steps, F.lit(1.0))
 
 
 def fit_rates(members: DataFrame, targets: list[float], total: float | None = None,
-              whole: int | None = None) -> list[np.ndarray]:
+              whole: int | None = None, most: float = MOST) -> list[np.ndarray]:
     """Steps whose rates bring the expected tokens per domain to ``targets`` (shares).
 
     ``members`` has n_tokens and the memberships p. The mix holds ``total`` tokens, by
-    default as many as there are; with ``whole``, as many as let domain ``whole`` keep all
-    of its tokens. Targets that no rates can meet (a domain that no document belongs to)
-    are approached until the gap stops closing. Steps are scaled by the domains' overlap
-    among documents with a positive rate, which takes a few rounds instead of thousands.
+    default as many as there are. With ``whole`` that domain keeps all of its tokens, and the
+    other targets are upper limits: a domain below its share stays as it is. Targets out of
+    reach (few documents belong to a domain, and none is used more than ``most`` times) are
+    approached until the gap stops closing, and a warning tells the shares reached. Steps are
+    scaled by the domains' overlap among documents with a positive rate, which takes a few
+    rounds instead of thousands.
     """
     k = len(targets)
     shares = np.array(targets, dtype=float) / sum(targets)
     pairs = [(a, b) for a in range(k) for b in range(a, k)]
 
     def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        rated = members.select("n_tokens", "p", _rate(steps).alias("rate"))
+        rated = members.select("n_tokens", "p", _rate(steps, most).alias("rate"))
         n = F.col("n_tokens")
         row = rated.agg(
             *(F.sum(n * F.col("rate") * F.col("p")[d]) for d in range(k)),
@@ -105,7 +117,10 @@ def fit_rates(members: DataFrame, targets: list[float], total: float | None = No
 
     steps: list[np.ndarray] = []
     now, overlap = totals(steps)
-    wanted = shares * (total if total is not None else now[whole] / shares[whole] if whole is not None else now.sum())
+    if whole is None:
+        wanted = shares * (total if total is not None else now.sum())
+    else:
+        wanted = np.minimum(now, shares * now[whole] / shares[whole])
     size, length = np.abs(now - wanted).sum(), 1.0
     for _ in range(MAX_STEPS):
         if size <= TOLERANCE * max(wanted.sum(), 1) or length < 1e-3:
@@ -116,32 +131,30 @@ def fit_rates(members: DataFrame, targets: list[float], total: float | None = No
             steps, now, overlap, size, length = [*steps, step], after, its_overlap, left, min(1.0, 2 * length)
         else:
             length /= 4
+    if size > MISSED * max(wanted.sum(), 1):
+        warnings.warn(f"domains have shares {np.round(now / max(now.sum(), 1), 4)} instead of {np.round(wanted / wanted.sum(), 4)}", stacklevel=2)
     return steps
 
 
 def mix_rates(docs: DataFrame, labels: DataFrame, domain: Column, targets: list[float], whole: int | None = None) -> DataFrame:
-    """doc_id, n_tokens (words), memberships p and rate of every row; a text without words has 0 tokens."""
+    """doc_id, n_tokens, memberships p and rate of every row; words and runs of signs are tokens."""
     weights, offsets = fit_domains(docs, labels, domain, len(targets))
-    n_tokens = F.coalesce(F.size(F.split(F.trim("text"), r"\s+")), F.lit(0))
-    members = materialize(docs.select(
-        "doc_id", F.when(F.trim("text") == "", 0).otherwise(n_tokens).cast("bigint").alias("n_tokens"),
-        memberships(weights, offsets, F.col("text")).alias("p")), "memberships")
+    members = docs.select("doc_id", memberships(weights, offsets, F.col("text")).alias("found"))
+    members = materialize(members.select("doc_id", "found.*"), "memberships")
     return members.withColumn("rate", _rate(fit_rates(members, targets, whole=whole)))
 
 
-def mix(docs: DataFrame, labels: DataFrame, domain: Column, targets: list[float], whole: int | None = None,
-        surplus: float = 1.0) -> DataFrame:
-    """The rows of ``docs``, each as often as its rate times ``surplus`` says.
+def thin_out(docs: DataFrame, labels: DataFrame, domain: Column, limits: list[float], whole: int, surplus: float = 1.0) -> DataFrame:
+    """The rows of ``docs`` without those that put a domain over its share; none comes twice.
 
-    The fraction of a rate is settled by a hash of the id, so that the choice is repeatable
-    and the numbers of copies add up to the rates.
+    Domain ``whole`` keeps its tokens and the others' shares are upper limits, so a table
+    within them stays as it is. A row stays with a chance of its rate times ``surplus``, at
+    most 1, settled by a hash of its id so that the choice is repeatable; rows that share an
+    id, or have none, stay or go together.
     """
-    weights, offsets = fit_domains(docs, labels, domain, len(targets))
-    n_tokens = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+"))
-    members = materialize(docs.select(n_tokens.alias("n_tokens"), memberships(weights, offsets, F.col("text")).alias("p")), "memberships")
-    steps = fit_rates(members, targets, whole=whole)
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    carried = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "doc_id",
-                          memberships(weights, offsets, F.col("text")).alias("p"))
-    times = F.floor(_rate(steps) * surplus + part).cast("int")
-    return carried.select("doc", F.explode(F.array_repeat(F.lit(1), times))).select("doc.*")
+    weights, offsets = fit_domains(docs, labels, domain, len(limits))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    scored = materialize(docs.select(row, memberships(weights, offsets, F.col("text")).alias("found")), "memberships")
+    steps = fit_rates(scored.select("found.*"), limits, whole=whole, most=1.0)
+    part = F.pmod(F.xxhash64("doc.doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    return scored.select("doc", "found.p").where(_rate(steps, 1.0) * surplus > part).select("doc.*")

@@ -173,6 +173,33 @@ def test_rates_meet_targets(spark):
     assert first / (first + second) == pytest.approx(0.3, abs=1e-4) and least >= 0
 
 
+def _rude_and_polite(spark):
+    """Made-up polite and rude texts for the test, with labels: 0 polite, 1 rude."""
+    rng = random.Random(9)
+    words = [[f"w{i}" for i in range(40)], [f"w{i}" for i in range(40)] + ["rude"] * 20]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=60)), i % 2) for i in range(600)]
+    return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+
+
+def test_shares_are_upper_limits(spark):
+    labelled = _rude_and_polite(spark)
+    docs, labels = labelled.drop("toxic").withColumn("found", F.create_map(F.lit("a"), F.lit(1))), labelled.drop("text")
+    few_rude = docs.where("doc_id % 2 = 0 or doc_id < 10")
+    kept = mixing.thin_out(few_rude, labels, F.col("toxic"), [0.9, 0.1], whole=0, surplus=1.05)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(r.doc_id for r in few_rude.select("doc_id").collect())
+    left = [r.doc_id for r in mixing.thin_out(docs, labels, F.col("toxic"), [0.9, 0.1], whole=0, surplus=1.05).select("doc_id").collect()]
+    assert len(set(left)) == len(left) and sum(i % 2 == 0 for i in left) == 300 and 15 <= sum(i % 2 for i in left) <= 60
+
+
+def test_blank_texts_have_no_tokens_and_missed_targets_are_reported(spark):
+    labelled = _rude_and_polite(spark)
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, " \n\t "), (4, "\nTwo words"), (5, "one, two")], "doc_id long, text string")
+    with pytest.warns(UserWarning, match="shares"):
+        rates = mixing.mix_rates(odd, labelled.drop("text"), F.col("toxic"), [0.01, 0.99]).collect()
+    assert {r.doc_id: r.n_tokens for r in rates} == {1: 0, 2: 0, 3: 0, 4: 2, 5: 3}
+
+
 def test_conversations_follow_nested_quotes(spark):
     """Made-up mails; two threads begin alike."""
     mails = [(1, "Hello"), (2, "> hello \n\nYes?"), (3, "Hello"), (4, "> > Hello\n> Yes?\nNo."), (5, None), (6, "> nobody said this\nok"), (7, ">> Yes?\n> No.\nWhy?")]
