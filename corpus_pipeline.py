@@ -15,7 +15,7 @@ from quizstar.llm.queries import DOMAIN, DOMAIN_SHARES, END_OF_DOCUMENT, tokeniz
 from quizstar.session import materialize
 
 #: Clean text is the reference for the mix: it all stays, and this surplus keeps the rates
-#: of documents that are almost surely clean from falling below one copy.
+#: of documents that are almost surely clean from falling below one.
 SURPLUS = 1.05
 
 
@@ -35,9 +35,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thin out poor and toxic text to its target share; documents may come in several copies."""
+    """Thin out poor and toxic text where it exceeds its share of the tokens."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return mixing.mix(docs, labels, F.expr(DOMAIN), DOMAIN_SHARES, whole=0, surplus=SURPLUS)
+    return mixing.thin_out(docs, labels, F.expr(DOMAIN), DOMAIN_SHARES, whole=0, surplus=SURPLUS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
