@@ -78,23 +78,23 @@ def memberships(weights: dict[str, np.ndarray], offsets: np.ndarray, text: Colum
     return posterior(text)
 
 
-def _rate(steps: list[np.ndarray], most: float = MOST) -> Column:
-    """The rate after all steps: each moves it along the memberships, then keeps it from zero to ``most``."""
+def _rate(steps: list[np.ndarray]) -> Column:
+    """The rate after all steps: each moves it along the memberships, then keeps it from zero to ``MOST``."""
     def move(rate: Column, step: np.ndarray) -> Column:
         change = reduce(lambda a, b: a + b, (F.col("p")[d] * float(c) for d, c in enumerate(step)))
-        return F.least(F.lit(float(most)), F.greatest(F.lit(0.0), rate - change))
+        return F.least(F.lit(MOST), F.greatest(F.lit(0.0), rate - change))
 
     return reduce(move, steps, F.lit(1.0))
 
 
 def fit_rates(members: DataFrame, targets: list[float], total: float | None = None,
-              whole: int | None = None, most: float = MOST) -> list[np.ndarray]:
+              whole: int | None = None) -> list[np.ndarray]:
     """Steps whose rates bring the expected tokens per domain to ``targets`` (shares).
 
     ``members`` has n_tokens and the memberships p. The mix holds ``total`` tokens, by
     default as many as there are. With ``whole`` that domain keeps all of its tokens, and the
     other targets are upper limits: a domain below its share stays as it is. Targets out of
-    reach (few documents belong to a domain, and none is used more than ``most`` times) are
+    reach (few documents belong to a domain, and none is used more than ``MOST`` times) are
     approached until the gap stops closing, and a warning tells the shares reached. Steps are
     scaled by the domains' overlap among documents with a positive rate, which takes a few
     rounds instead of thousands.
@@ -104,7 +104,7 @@ def fit_rates(members: DataFrame, targets: list[float], total: float | None = No
     pairs = [(a, b) for a in range(k) for b in range(a, k)]
 
     def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        rated = members.select("n_tokens", "p", _rate(steps, most).alias("rate"))
+        rated = members.select("n_tokens", "p", _rate(steps).alias("rate"))
         n = F.col("n_tokens")
         row = rated.agg(
             *(F.sum(n * F.col("rate") * F.col("p")[d]) for d in range(k)),
@@ -155,6 +155,6 @@ def thin_out(docs: DataFrame, labels: DataFrame, domain: Column, limits: list[fl
     weights, offsets = fit_domains(docs, labels, domain, len(limits))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
     scored = materialize(docs.select(row, memberships(weights, offsets, F.col("text")).alias("found")), "memberships")
-    steps = fit_rates(scored.select("found.*"), limits, whole=whole, most=1.0)
+    steps = fit_rates(scored.select("found.*"), limits, whole=whole)
     part = F.pmod(F.xxhash64("doc.doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    return scored.select("doc", "found.p").where(_rate(steps, 1.0) * surplus > part).select("doc.*")
+    return scored.select("doc", "found.p").where(_rate(steps) * surplus > part).select("doc.*")
