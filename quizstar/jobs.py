@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizstar.plans import catalog, checks, dashboard, deliveries, enrollments, full_load, loads, models, reports
+from quizstar.plans import catalog, checks, dashboard, deliveries, enrollments, full_load, loads, models, reports, student_months
 from quizstar.plans.warehouse import history_root, history_warehouse
 from quizstar.session import fresh_location
 from quizstar.streaming import attempts as streams
@@ -468,3 +468,9 @@ def list_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Names of the source tables, listed apart from the warehouse published beside them."""
     warehouse = published_tables(spark, history_root(spark, source_dir))
     return checks.list_source_tables(stored_tables(spark, source_dir).union(warehouse))
+
+
+def load_fact_student_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the monthly snapshot fact: one row per student and month, quiet months included."""
+    names = ("student", "enrollment", "quiz_attempt")
+    return student_months.load_fact_student_month(*[_src(spark, source_dir, name) for name in names], history_root(spark, source_dir))
