@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizstar.plans import catalog, checks, dashboard, deliveries, enrollments, full_load, loads, models, reports, student_months
+from quizstar.plans import catalog, checks, dashboard, deliveries, enrollments, full_load, loads, models, refreshes, reports, student_months
 from quizstar.plans.warehouse import history_root, history_warehouse
 from quizstar.session import fresh_location
 from quizstar.streaming import attempts as streams
@@ -474,3 +474,18 @@ def load_fact_student_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the monthly snapshot fact: one row per student and month, quiet months included."""
     names = ("student", "enrollment", "quiz_attempt")
     return student_months.load_fact_student_month(*[_src(spark, source_dir, name) for name in names], history_root(spark, source_dir))
+
+
+# ---------------------------------------------------------------- refreshes as course extracts arrive
+
+def course_history_late_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the course history without one extract, then correct it and its facts once that arrives."""
+    src, root = source_tables(spark, source_dir), fresh_location(spark, "warehouse")
+    refreshes.publish_course_history(src, root, without=refreshes.LATE_DATE)
+    return refreshes.apply_late_extract(src, root)
+
+
+def fact_quarterly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the attempt fact at each course extract: rows added, restated and removed each time."""
+    delivery = _src(spark, source_dir, "attempt_delivery")
+    return refreshes.fact_quarterly_refresh(source_tables(spark, source_dir), delivery, fresh_location(spark, "warehouse"))

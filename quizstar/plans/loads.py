@@ -201,9 +201,16 @@ def resolve_attempts(
     """
     versions = dim_course.select("course_id", "course_key", "effective_date", "end_date")
     quiz_versions = quiz_course_path(quiz, course_module, course).join(versions, "course_id", "inner")
+    return fact_rows(quiz_attempt, quiz_versions, pass_mark)
+
+
+def fact_rows(
+    quiz_attempt: DataFrame, quiz_versions: DataFrame, pass_mark: int = PASS_MARK, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """Fact rows of attempts whose quiz has a version on their date, with ``carried`` columns of either side."""
     attempts = quiz_attempt.select(
         "student_id", "quiz_id", F.to_date("attempt_date").alias("day"),
-        "score", "time_spent_seconds", "attempt_number",
+        "score", "time_spent_seconds", "attempt_number", *[c for c in carried if c in quiz_attempt.columns],
     )
     return point_in_time_join(attempts, quiz_versions, ["quiz_id"], at="day").select(
         F.col("student_id").alias("student_key"),
@@ -216,6 +223,7 @@ def resolve_attempts(
         "time_spent_seconds",
         "attempt_number",
         F.when(F.col("score") >= pass_mark, 1).otherwise(0).alias("pass_flag"),
+        *carried,
     )
 
 
@@ -248,6 +256,7 @@ __all__ = [
     "assert_unique",
     "course_history_replay",
     "course_source",
+    "fact_rows",
     "first_load_dim_course",
     "load_dim_course",
     "load_dim_date",

@@ -80,12 +80,13 @@ def published_tables(spark: SparkSession, root: str) -> DataFrame:
 def publish(
     spark: SparkSession,
     root: str,
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
     validate: Callable[[dict[str, DataFrame]], list[str]],
     stop_after: int | None = None,
 ) -> DataFrame:
     """Stage ``tables`` in a fresh run folder, validate them, then log the run.
 
+    A table may be given as a function of those written before it, such as a count of them.
     ``validate`` receives the staged tables (read back from storage) and returns the
     names of violated checks; any name rejects the run. ``stop_after`` stops the load
     after that many tables were written, as an operator's interrupt would. Returns
@@ -93,11 +94,13 @@ def publish(
     """
     run_id = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     base = run_path(root, run_id)
+    staged: dict[str, DataFrame] = {}
     for i, (name, df) in enumerate(tables.items()):
         if stop_after is not None and i >= stop_after:
             raise LoadStopped(f"stopped after {i} of {len(tables)} tables of run {run_id}", run_id)
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-    staged = {name: spark.read.parquet(f"{base}/{name}") for name in tables}
+        table = df(staged) if callable(df) else df
+        table.write.mode("errorifexists").parquet(f"{base}/{name}")
+        staged[name] = spark.read.parquet(f"{base}/{name}")
     violated = validate(staged)
     if violated:
         raise LoadRejected("load rejected, nothing published; violated checks: " + ", ".join(violated))
