@@ -139,7 +139,7 @@ def fact_quarterly_refresh(src: SourceTables, attempt_delivery: DataFrame, root:
     previous, rows = (last["snapshot_date"], last["fact_rows"]) if last else (None, 0)
     due = [day for day in snapshot_dates(src.course_snapshot) if previous is None or day > previous]
     if not due:
-        return log
+        return log.orderBy("snapshot_date")
     versions = _versions_by_run(src)
     arrived = attempt_delivery.groupBy("attempt_id").agg(F.min("arrived_at").alias("arrived_at"))
     attempts = unique_attempts(src.quiz_attempt).join(arrived, "attempt_id", "left")
@@ -166,4 +166,4 @@ def fact_quarterly_refresh(src: SourceTables, attempt_delivery: DataFrame, root:
         publish(spark, root, {FACT: fact, REFRESHES: with_refresh}, lambda staged: [])
         log = read_published(spark, root, (REFRESHES,))[REFRESHES]
         previous, rows = day, log.where(F.col("snapshot_date") == F.lit(day)).first()["fact_rows"]
-    return log
+    return log.orderBy("snapshot_date")
