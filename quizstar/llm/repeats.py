@@ -9,9 +9,11 @@ neighbouring windows are handled together:
    ``block`` make a node. The tokens that all its windows share are its core, the tokens in
    any of them its span. A node is one row.
 2. A window can only repeat if the core of its node does. Nodes with a core of their own are done.
-3. Nodes with equal spans at different places repeat as a whole. Where equal cores have
-   different spans, or nodes of a short text share one span at one place, the windows of one
-   node for each span are compared one by one.
+3. Nodes with equal spans at different places repeat as a whole. All nodes left are marked for
+   removal, and marks of those with a span of their own are taken back, so that no node has to
+   look its span up, however common that is. Where equal cores have different spans, or nodes of
+   a short text share one span at one place, the windows of one node for each span are compared
+   one by one.
 
 Texts are read whole; two equal hashes of 64 bits each decide that windows are equal.
 """
@@ -97,7 +99,8 @@ def _windows(make: Callable[[], Tokens], window: int) -> Callable:
             lists = batch.column("starts")
             doc = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
             starts, sizes = lists.flatten().to_numpy() + bounds[doc], batch.column("sizes").flatten().to_numpy()
-            at = np.unique(ranges(starts, sizes))
+            # A shorter text may share its id with the one that a range comes from.
+            at = np.unique(ranges(starts, np.clip(bounds[doc + 1] - window + 1 - starts, 0, sizes)))
             of = np.searchsorted(bounds, at, "right") - 1
             one, two = (pa.array(h.spans(codes, at, at + window).view(np.int64)) for h in hashers)
             yield pa.RecordBatch.from_arrays(
@@ -113,10 +116,12 @@ def _removal(make: Callable[[], Tokens], window: int) -> Callable:
         for batch in _slices(batches):
             codes, bounds = tokens.read(batch.column("text"))
             lists = batch.column("starts")
-            lengths = np.asarray(lists.value_lengths().fill_null(0))
-            starts = lists.flatten().to_numpy() + np.repeat(bounds[:-1], lengths)
-            change = np.bincount(starts, minlength=len(codes) + 1)[:len(codes) + 1].astype(np.int64)
-            change -= np.bincount(starts + batch.column("sizes").flatten().to_numpy() - 1 + window, minlength=len(codes) + 1)
+            of = np.repeat(np.arange(len(batch)), np.asarray(lists.value_lengths().fill_null(0)))
+            starts = lists.flatten().to_numpy() + bounds[of]
+            ends = starts + batch.column("sizes").flatten().to_numpy() - 1 + window
+            starts, ends = np.minimum(starts, bounds[of + 1]), np.minimum(ends, bounds[of + 1])
+            marks = batch.column("marks").flatten().to_numpy()
+            change = np.bincount(starts, marks, len(codes) + 1) - np.bincount(ends, marks, len(codes) + 1)
             removed = np.cumsum(change)[:-1] > 0
             begins = removed.copy()
             begins[1:] &= ~removed[:-1]
@@ -132,9 +137,10 @@ def _removal(make: Callable[[], Tokens], window: int) -> Callable:
 
 
 def _listed(places: DataFrame) -> DataFrame:
-    """The ranges of each document as two arrays of equal order."""
-    gathered = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("r"))
-    return gathered.select("doc_id", F.col("r.start").alias("starts"), F.col("r.size").alias("sizes"))
+    """The ranges of each document, and other columns of theirs, as arrays of equal order."""
+    names = [c for c in places.columns if c != "doc_id"]
+    gathered = places.groupBy("doc_id").agg(F.collect_list(F.struct(*names)).alias("r"))
+    return gathered.select("doc_id", *[F.col(f"r.{c}").alias(f"{c}s") for c in names])
 
 
 def remove_repeats(docs: DataFrame, make: Callable[[], Tokens], window: int, block: int) -> DataFrame:
@@ -148,12 +154,13 @@ def remove_repeats(docs: DataFrame, make: Callable[[], Tokens], window: int, blo
     repeated = materialize(cores.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
     nodes = texts.where("doc_id is not null").mapInArrow(_nodes(make, window, block, False), NODE)
     nodes = materialize(nodes.join(repeated, "core"), "repeated-nodes")
-    spans = nodes.groupBy("core", "span").agg(
-        F.min(F.struct("doc_id", "start", "size")).alias("example"), F.max(F.struct("doc_id", "start", "size")).alias("other"))
-    whole = nodes.join(spans.where("example <> other").select("core", "span"), ["core", "span"]).select("doc_id", "start", "size")
+    place = F.struct("doc_id", "start", "size")
+    spans = materialize(nodes.groupBy("core", "span").agg(
+        F.min(place).alias("example"), F.max(place).alias("other"), F.count("*").cast("int").alias("nodes")), "repeated-spans")
+    alone = spans.where("example = other")
+    marked = nodes.select("doc_id", "start", "size", F.lit(1).alias("mark")).union(alone.select("example.*", -F.col("nodes")))
     # Where every span repeats as a whole, no window is left to compare.
-    differing = spans.where("example = other").select("core").distinct()
-    examples = spans.join(differing, "core")
+    examples = spans.join(alone.select("core").distinct(), "core")
 
     def windows(of: DataFrame) -> DataFrame:
         listed = texts.join(_listed(of.select("example.*")), "doc_id", "left")
@@ -162,6 +169,6 @@ def remove_repeats(docs: DataFrame, make: Callable[[], Tokens], window: int, blo
     # Nodes that repeat as a whole are counted for the sake of the others, but need no answer.
     again = windows(examples).groupBy("one", "two").agg(*(f(c).alias(f"{n}_{c}") for c in ("doc_id", "start") for n, f in (("least", F.min), ("most", F.max))))
     again = again.where("least_doc_id < most_doc_id or least_start < most_start").select("one", "two")
-    single = windows(examples.where("example = other")).join(again, ["one", "two"]).select("doc_id", "start", F.lit(1).alias("size"))
-    return texts.join(_listed(whole.union(single)), "doc_id", "left").mapInArrow(
+    single = windows(examples.where("example = other")).join(again, ["one", "two"]).select("doc_id", "start", F.lit(1), F.lit(1))
+    return texts.join(_listed(marked.union(single)), "doc_id", "left").mapInArrow(
         _removal(make, window), "doc_id bigint, n_tokens bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

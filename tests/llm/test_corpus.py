@@ -42,12 +42,12 @@ def _texts(seed, n, vocabulary=400):
 
 
 def _without_repeats(parts, window):
-    """Brute force: which elements of each sequence lie in no window that occurs twice."""
+    """Brute force: what is left of each sequence without windows that occur twice, and in how many runs the rest went."""
     seen = Counter(tuple(p[i:i + window]) for p in parts for i in range(len(p) - window + 1))
     kept = []
     for p in parts:
         gone = {k for i in range(len(p) - window + 1) if seen[tuple(p[i:i + window])] > 1 for k in range(i, i + window)}
-        kept.append([x for k, x in enumerate(p) if k not in gone])
+        kept.append(([x for k, x in enumerate(p) if k not in gone], sum(k - 1 not in gone for k in gone)))
     return kept
 
 
@@ -56,14 +56,27 @@ def test_repeats_match_brute_force(spark, unit):
     texts = [*_texts(1, 80), "x y " * 18 + "x", "xy" * 101 + "x"]
     if unit == "words":
         parts, remove = [WORD.findall(t or "") for t in texts], remove_repeated_words
-        left = [" ".join(k).encode() for k in _without_repeats(parts, 35)]
+        left = [(" ".join(k).encode(), len(k), runs) for k, runs in _without_repeats(parts, 35)]
     else:
         parts, remove = [(t or "").encode() for t in texts], remove_repeated_bytes
-        left = [bytes(k) for k in _without_repeats(parts, 200)]
+        left = [(bytes(k), len(k), runs) for k, runs in _without_repeats(parts, 200)]
     got = {r.doc_id: r for r in remove(_docs(spark, texts)).collect()}
     assert len(got) == len(texts) and any(r.n_removed for r in got.values())
-    for i, (part, rest) in enumerate(zip(parts, left, strict=True)):
-        assert (got[i].n_tokens, got[i].kept_sha256) == (len(part), hashlib.sha256(rest).hexdigest())
+    for i, (part, (rest, n_kept, runs)) in enumerate(zip(parts, left, strict=True)):
+        expected = (len(part), len(part) - n_kept, runs, hashlib.sha256(rest).hexdigest())
+        assert (got[i].n_tokens, got[i].n_removed, got[i].n_spans, got[i].kept_sha256) == expected
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
+def test_repeats_in_a_long_text_and_under_a_shared_id(spark, remove):
+    passage = " ".join(f"passage{i}" for i in range(50))
+    long = " ".join(f"word{i}" for i in range(300_000))
+    rows = [(1, f"{long} {passage} {long[::-1]}"), (2, passage), (3, f"{passage} once more"), (3, "short"), (3, None), (None, passage)]
+    got = remove(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    size = 50 if remove is remove_repeated_words else len(passage)
+    found = sorted((r.doc_id or 0, r.n_tokens > size + 5, r.n_removed >= size, r.n_spans) for r in got if r.n_tokens >= size)
+    assert found[0] == (0, False, False, 0) and [f[2:] for f in found[1:]] == [(True, 1)] * 3
+    assert len(got) == len(rows) and sum(r.n_tokens == 0 for r in got) == 1
 
 
 def test_near_duplicates_match_brute_force(spark):
