@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quizstar.llm.hashing import BASE, SpanHasher, text_bytes
-from quizstar.llm.repeats import Tokens, remove_repeats
+from quizstar.llm.repeats import Parse, Tokens, remove_repeats
 
 WINDOW = 200
 BLOCK = 32
@@ -27,26 +27,39 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-class Bytes(Tokens):
-    """The UTF-8 bytes of a text."""
+class HashedBytes(Parse):
+    """Bytes with running sums of polynomial hashes."""
 
-    def __init__(self) -> None:
-        self.table = SpanHasher().codes
+    def __init__(self, codes: np.ndarray, hashers: list[SpanHasher]) -> None:
+        self.codes, self.hashers = codes, hashers
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = text_bytes(texts)
-        return self.table[data], offsets
-
-    def anchors(self, codes: np.ndarray, bounds: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    def anchors(self, starts: np.ndarray, window: int) -> np.ndarray:
         if not len(starts):
             return starts
-        grams, factor, width = codes, BASE, 1
+        grams, factor, width = self.codes, BASE, 1
         while width < GRAM:
             grams = grams[:-width] * np.uint64(factor) + grams[width:]
             factor, width = factor * factor % (1 << 64), 2 * width
         placed = ((grams ^ (grams >> np.uint64(31))) * np.uint64(BASE) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
         return (sliding_minimum(placed, window - GRAM + 1)[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
+    def names(self, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
+        return self.hashers[salt].spans(self.codes, starts, ends)
+
+
+class Bytes(Tokens):
+    """The UTF-8 bytes of a text."""
+
+    def __init__(self) -> None:
+        self.hashers = [SpanHasher(), SpanHasher(BASE - 2)]
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = text_bytes(texts)
+        return self.hashers[0].codes[data], offsets
+
+    def parse(self, codes: np.ndarray, bounds: np.ndarray) -> HashedBytes:
+        return HashedBytes(codes, self.hashers)
+
     def kept(self, texts: pa.Array, removed: np.ndarray) -> list[bytes]:
         data, offsets = text_bytes(texts)
         left = data[~removed].tobytes()

@@ -15,7 +15,7 @@ neighbouring windows are handled together:
    a short text share one span at one place, the windows of one node for each span are compared
    one by one.
 
-Texts are read whole; two equal hashes of 64 bits each decide that windows are equal.
+Texts are read whole; two equal names of 64 bits each decide that windows are equal.
 """
 
 from __future__ import annotations
@@ -28,22 +28,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizstar.llm.hashing import BASE, SpanHasher
 from quizstar.session import materialize
 
 SLICE_BYTES = 1 << 20
 NODE = "core bigint, span bigint, doc_id bigint, start int, size int"
 
 
+class Parse:
+    """The tokens of a batch of texts, prepared to place windows and to compare spans."""
+
+    def anchors(self, starts: np.ndarray, window: int) -> np.ndarray:
+        """The anchor of each window that begins at one of ``starts``."""
+        raise NotImplementedError
+
+    def names(self, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
+        """64-bit names of non-empty spans, equal for equal spans; salts 0 and 1 give different ones."""
+        raise NotImplementedError
+
+
 class Tokens:
-    """Tokens of a batch of texts, as codes, with the anchors of windows over them."""
+    """How texts are cut into tokens and put together again."""
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all tokens in a row, and where each text's tokens begin, with the end last."""
         raise NotImplementedError
 
-    def anchors(self, codes: np.ndarray, bounds: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-        """The anchor of each window that begins at one of ``starts``."""
+    def parse(self, codes: np.ndarray, bounds: np.ndarray) -> Parse:
         raise NotImplementedError
 
     def kept(self, texts: pa.Array, removed: np.ndarray) -> list[bytes]:
@@ -66,22 +76,23 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _nodes(make: Callable[[], Tokens], window: int, block: int, cores_only: bool) -> Callable:
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, hasher = make(), SpanHasher()
+        tokens = make()
         for batch in _slices(batches):
             codes, bounds = tokens.read(batch.column("text"))
             fits = np.maximum(np.diff(bounds) - window + 1, 0)
             starts, doc = ranges(bounds[:-1], fits), np.repeat(np.arange(len(fits)), fits)
-            anchor = tokens.anchors(codes, bounds, starts, window)
+            parsed = tokens.parse(codes, bounds)
+            anchor = parsed.anchors(starts, window)
             last = anchor - (anchor - starts) // block * block
             new = np.flatnonzero(np.diff(last, prepend=-1))
             last, one = np.unique(last[new], return_index=True)
             doc, first = doc[new[one]], last - block + 1
-            core = hasher.spans(codes, last, first + window).view(np.int64)
+            core = parsed.names(last, first + window).view(np.int64)
             if cores_only:
                 yield pa.RecordBatch.from_arrays([pa.array(core)], names=["core"])
                 continue
             low, high = np.maximum(first, bounds[doc]), np.minimum(last, bounds[doc + 1] - window)
-            span = hasher.spans(codes, low, high + window).view(np.int64)
+            span = parsed.names(low, high + window).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(core), pa.array(span), batch.column("doc_id").take(pa.array(doc)),
                  pa.array((low - bounds[doc]).astype(np.int32)), pa.array((high - low + 1).astype(np.int32))],
@@ -91,9 +102,9 @@ def _nodes(make: Callable[[], Tokens], window: int, block: int, cores_only: bool
 
 
 def _windows(make: Callable[[], Tokens], window: int) -> Callable:
-    """Two hashes of every window that begins in the listed ranges of a text."""
+    """Two names of every window that begins in the listed ranges of a text."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, hashers = make(), [SpanHasher(), SpanHasher(BASE - 2)]
+        tokens = make()
         for batch in _slices(b.filter(b.column("starts").is_valid()) for b in batches):
             codes, bounds = tokens.read(batch.column("text"))
             lists = batch.column("starts")
@@ -102,7 +113,8 @@ def _windows(make: Callable[[], Tokens], window: int) -> Callable:
             # A shorter text may share its id with the one that a range comes from.
             at = np.unique(ranges(starts, np.clip(bounds[doc + 1] - window + 1 - starts, 0, sizes)))
             of = np.searchsorted(bounds, at, "right") - 1
-            one, two = (pa.array(h.spans(codes, at, at + window).view(np.int64)) for h in hashers)
+            parsed = tokens.parse(codes, bounds)
+            one, two = (pa.array(parsed.names(at, at + window, salt).view(np.int64)) for salt in (0, 1))
             yield pa.RecordBatch.from_arrays(
                 [one, two, batch.column("doc_id").take(pa.array(of)), pa.array((at - bounds[of]).astype(np.int32))],
                 names=["one", "two", "doc_id", "start"])
