@@ -104,13 +104,16 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: flo
     ``measured`` has doc_id, stratum and the signals; ``labels`` has doc_id and quality
     (1 good, 0 poor, null ignored). Among the cutoffs that pass the test, the one that
     rejects most poor documents is taken, a rejected good one counting ``clean_cost``
-    times, and the laxest on a tie. Levels are counted before anything is compared, so
-    the windows below see at most ``STEPS`` + 1 rows of a stratum and signal.
+    times, and the laxest on a tie. Rows that share an id are one trial, as the test takes
+    trials for independent; a document with both labels is a poor one. Levels are counted
+    before anything is compared, so at most ``STEPS`` + 1 rows of a stratum and signal remain.
     """
     judged = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    counted = (
+    trials = (
         measured.where(~_base_failed(measured)).join(judged, "doc_id")
-        .select("stratum", "quality", F.posexplode(_levels(measured)).alias("signal", "level"))
+        .groupBy("doc_id").agg(F.min(F.struct("quality", "stratum", _levels(measured).alias("levels"))).alias("trial")))
+    counted = (
+        trials.select("trial.stratum", "trial.quality", F.posexplode("trial.levels").alias("signal", "level"))
         .groupBy("stratum", "signal", "level")
         .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("poor")))
     grid = (
