@@ -103,17 +103,20 @@ def _number(urn: str | None) -> int | None:
     return int(digits) if digits else None
 
 
-def find_revisits(pages: DataFrame) -> DataFrame:
-    """page_id and refers_to of pages whose payload a page with a larger id has too.
+def with_revisits(pages: DataFrame) -> DataFrame:
+    """page_id, url, html and refers_to, the largest id of a page with the same payload, where that is another.
 
     Payloads are compared by SHA-1 and length. Counting needs only these; tasks count
     before they exchange rows, and the join on a payload that very many pages share is split by
-    adaptive execution.
+    adaptive execution. Pages go back to their rows by id and payload, as rows that share an
+    id may differ in payload.
     """
     html = F.coalesce("html", F.lit(""))
-    keyed = pages.where("page_id is not null").select("page_id", F.unhex(F.sha1(html)).alias("sha"), F.octet_length(html).alias("size"))
+    payload = [F.unhex(F.sha1(html)).alias("sha"), F.octet_length(html).alias("size")]
+    keyed = pages.where("page_id is not null").select("page_id", *payload)
     shared = keyed.groupBy("sha", "size").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
-    return keyed.join(shared, ["sha", "size"]).where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = keyed.join(shared, ["sha", "size"]).where("page_id < refers_to").select("page_id", "sha", "size", "refers_to").distinct()
+    return pages.select("page_id", "url", "html", *payload).join(revisits, ["page_id", "sha", "size"], "left").drop("sha", "size")
 
 
 def write_bundles(pages: DataFrame, date: str = DATE) -> DataFrame:
@@ -145,8 +148,7 @@ def write_bundles(pages: DataFrame, date: str = DATE) -> DataFrame:
         if index:
             yield flush()
 
-    typed = pages.select("page_id", "url", "html").join(find_revisits(pages), "page_id", "left")
-    return materialize(typed.mapInPandas(write, "page_id bigint, path string, frame int, offset int"), "web-archive-index")
+    return materialize(with_revisits(pages).mapInPandas(write, "page_id bigint, path string, frame int, offset int"), "web-archive-index")
 
 
 RECORD = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
