@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -118,6 +120,33 @@ def test_quality_signals_and_guarantee(spark):
     assert tail == pytest.approx(sum(m * 0.03**k * 0.97 ** (200 - k) for k, m in enumerate((1, 200, 19900))))
 
 
+def test_cutoffs_match_brute_force(spark):
+    """Each labelled document is one trial, however often it is repeated."""
+    rng, rows, labels = random.Random(8), [], []
+    for i in range(1800):
+        stratum, good = ("en", "de", None)[min(i % 8, 2)], rng.random() < 0.8
+        symbols, repeats, lines = (int(rng.betavariate(1, 60 if good else 3) * top) for top in (500, 49, 5))
+        rows.append((i, stratum, 100, 500, symbols, lines, repeats))
+        labels.append((i, int(good)))
+    expected = {}
+    for stratum in ("en", "de", None):
+        cutoffs = [100] * 3
+        for signal in range(3):
+            levels = [(math.ceil(min((r[4] / 500, r[6] / 100, 20 * r[5] / 100)[signal], 1.0) * 100), labels[r[0]][1]) for r in rows if r[1] == stratum]
+            n, options = sum(good for _, good in levels), []
+            for cutoff in range(101):
+                lost, caught = (sum(x > cutoff and good == g for x, good in levels) for g in (1, 0))
+                if lost < n * 0.01 and sum(math.comb(n, k) * 0.01**k * 0.99 ** (n - k) for k in range(lost + 1)) <= 0.05 / 9:
+                    options.append((caught - 10 * lost, cutoff))
+            cutoffs[signal] = max(options, default=(0, 100))[1]
+        expected[stratum] = cutoffs
+    assert expected[None][0] < 100 and expected["en"] == [100] * 3
+    measured = spark.createDataFrame(
+        rows + rows[:500] * 3, "doc_id long, stratum string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    fitted = quality.fit_cutoffs(measured, spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    assert {s: [100] * 3 for s in expected} | {r.stratum: r.cutoffs for r in fitted} == expected
+
+
 def test_token_files_round_trip(spark):
     texts = [*_texts(4, 40), "a  b　  c", "x<|endoftext|>y's", "  lead", "tail \n"]
     library = Tokenizer.from_file(tokenizer())
@@ -142,10 +171,19 @@ def test_archives_keep_payloads_and_name_copies(spark):
     index = warc.write_bundles(spark.createDataFrame(pages, "page_id long, url string, html string"))
     rows = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_bundles(index).collect()}
     assert rows == {1: (4, "revisit", 2), 2: (4, "response", None), 3: (0, "revisit", 4), 4: (0, "response", None), 5: (140000, "response", None)}
+    digests = {r.page_id: r.payload_digest for r in warc.read_bundles(index).collect()}
+    assert digests == {p: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode() for p, _, html in pages}
     found = warc.fetch_payloads(index, spark.createDataFrame([(5,), (2,)], "page_id long")).collect()
     assert {r.page_id: bytes(r.payload) for r in found} == {5: ("é" * 70000).encode(), 2: b"same"}
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    pages = [(1, None, "A"), (2, None, "A"), (1, None, "BB"), (None, None, "A")]
+    rows = warc.read_bundles(warc.write_bundles(spark.createDataFrame(pages, "page_id long, url string, html string"))).collect()
+    found = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in rows}
+    assert found == {(1, 1, "revisit", 2), (2, 1, "response", None), (1, 2, "response", None), (None, 1, "response", None)}
+
+
 def test_passages_are_found_through_edits_and_clean_texts_left_alone(spark):
     rng = random.Random(5)
     passage, other = (" ".join(f"{rng.randrange(10**6)}" for _ in range(25)) for _ in range(2))
