@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from quizstar.plans.catalog import unique_attempts
 from quizstar.plans.warehouse import Warehouse
+from quizstar.session import partitions_for
 from quizstar.sources.tables import SOURCE_NOT_NULL, SOURCE_SCHEMAS, SourceTables
 
 def _n():
@@ -314,7 +315,7 @@ def attempt_number_gaps(quiz_attempt: DataFrame) -> DataFrame:
     pair = ["student_id", "quiz_id"]
     rows = (
         quiz_attempt.select("student_id", "quiz_id", "attempt_id", "attempt_number")
-        .repartition(*pair)
+        .repartition(partitions_for(quiz_attempt), *pair)
         .dropDuplicates(["student_id", "quiz_id", "attempt_id"])
     )
     per = rows.groupBy(*pair).agg(
