@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
 from quizstar import session
-from quizstar.plans import checks
+from quizstar.plans import checks, models
 
 
 @pytest.fixture
@@ -21,6 +22,7 @@ def large_feed(spark, monkeypatch):
 
 @pytest.mark.parametrize("job, keys", [
     (checks.attempt_number_gaps, "student_id, quiz_id"),
+    (partial(models.student_activity, pass_mark=60), "student_id"),
 ])
 def test_attempts_are_grouped_in_small_tasks(large_feed, capsys, job, keys):
     job(large_feed).explain("extended")
