@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import re
-from functools import partial
 
 import pytest
 
 from quizstar import session
-from quizstar.plans import checks, models
+from quizstar.plans import catalog, checks, models
 
 
 @pytest.fixture
@@ -22,9 +21,19 @@ def large_feed(spark, monkeypatch):
 
 @pytest.mark.parametrize("job, keys", [
     (checks.attempt_number_gaps, "student_id, quiz_id"),
-    (partial(models.student_activity, pass_mark=60), "student_id"),
+    (catalog.first_pass_attempt, "student_id, quiz_id"),
+    (catalog.unique_attempts, "attempt_id"),
 ])
 def test_attempts_are_grouped_in_small_tasks(large_feed, capsys, job, keys):
     job(large_feed).explain("extended")
     plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
     assert f"hashpartitioning({keys}, 40)" in plan
+
+
+def test_segments_read_stored_activity(large_feed, monkeypatch):
+    """Clustering reads the students' activity many times, so the attempts must not be grouped each time."""
+    stored = []
+    monkeypatch.setattr(models, "materialize", lambda df, kind: stored.append(df.columns) or session.materialize(df, kind))
+    segments = models.student_segments(large_feed.select("student_id").distinct(), large_feed)
+    assert segments.count() == 400
+    assert len(stored) == 1 and set(models.SEGMENT_FEATURES) <= set(stored[0])
