@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from quizstar.functions.dates import cohort_label
 from quizstar.functions.exact import exact_pct, exact_ratio
-from quizstar.session import materialize, ship_code_by_value
+from quizstar.session import materialize, partitions_for, ship_code_by_value
 from quizstar.sources.tables import SourceTables
 
 ship_code_by_value()
@@ -94,8 +94,11 @@ def enrollment_conversion(src: SourceTables) -> DataFrame:
 
 
 def unique_attempts(quiz_attempt: DataFrame) -> DataFrame:
-    """The attempt feed with each attempt_id once (copies are identical by contract)."""
-    return quiz_attempt.dropDuplicates(["attempt_id"])
+    """The attempt feed with each attempt_id once (copies are identical by contract).
+
+    Attempts are dealt out first: few have copies, so looking for them before would only take memory.
+    """
+    return quiz_attempt.repartition(partitions_for(quiz_attempt), "attempt_id").dropDuplicates(["attempt_id"])
 
 
 def attempts_without_enrollment(src: SourceTables) -> DataFrame:
