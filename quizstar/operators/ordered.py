@@ -1,8 +1,8 @@
 """Running values and order statistics over one global order, without a single-task window.
 
-Rows are range-partitioned and sorted once, and the sorted result is checkpointed, which
-fixes each row's partition and position. What crosses partitions is then one row for each
-partition (and group), so neither the whole table nor a large group meets in one task.
+Rows are range-partitioned and sorted once, and written with their partition and position.
+What crosses partitions is then one row for each partition (and group), so neither the whole
+table nor a large group meets in one task.
 """
 
 from __future__ import annotations
@@ -12,17 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quizstar.session import checkpoint_dir
+from quizstar.session import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps a row's place in its partition in these bits
 
 
 def _in_order(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """The sorted rows with their partition ``_part`` and ascending position ``_pos``."""
-    checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order_by).checkpoint(eager=True)
-    return ordered.withColumn("_pos", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright("_pos", _POSITION_BITS))
+    ordered = df.orderBy(*order_by).withColumn("_pos", F.monotonically_increasing_id())
+    return materialize(ordered, "ordered-rows").withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
 
 
 def highest_before(df: DataFrame, value: str, order_by: Sequence[Column | str], name: str) -> DataFrame:

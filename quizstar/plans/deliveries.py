@@ -14,6 +14,7 @@ from quizstar.functions.exact import exact_pct
 from quizstar.operators.ordered import exact_percentiles, highest_before
 from quizstar.plans.catalog import unique_attempts
 from quizstar.plans.loads import PASS_MARK
+from quizstar.session import partitions_for
 
 #: Lateness limits, in hours, among which a stream's operator chooses.
 LATENESS_LIMITS = (1, 24, 168, 720, 2160)
@@ -22,8 +23,8 @@ LATENESS_LIMITS = (1, 24, 168, 720, 2160)
 def attempt_arrivals(quiz_attempt: DataFrame, attempt_delivery: DataFrame) -> DataFrame:
     """Every dated attempt once, with the first of its arrivals; NULL if none is logged."""
     attempts = unique_attempts(quiz_attempt.select("attempt_id", "attempt_date", "score")).where("attempt_date is not null")
-    first = (
-        attempt_delivery.where("arrived_at is not null").groupBy("attempt_id").agg(F.min("arrived_at").alias("arrived_at")))
+    arrivals = attempt_delivery.where("arrived_at is not null").repartition(partitions_for(attempt_delivery), "attempt_id")
+    first = arrivals.groupBy("attempt_id").agg(F.min("arrived_at").alias("arrived_at"))
     return attempts.join(first, "attempt_id", "left")
 
 
