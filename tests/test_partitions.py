@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
-from quizstar import session
-from quizstar.plans import catalog, checks, models
+from quizstar import jobs, session
+from quizstar.operators import keys
+from quizstar.plans import catalog, checks, loads, models, refreshes, reports, student_months
 
 
 @pytest.fixture
@@ -37,3 +39,37 @@ def test_segments_read_stored_activity(large_feed, monkeypatch):
     segments = models.student_segments(large_feed.select("student_id").distinct(), large_feed)
     assert segments.count() == 400
     assert len(stored) == 1 and set(models.SEGMENT_FEATURES) <= set(stored[0])
+
+
+SHUFFLES = "spark.sql.shuffle.partitions"
+
+
+@pytest.fixture
+def platform(spark, large_feed):
+    """Five quizzes of one course beside the attempts."""
+    return SimpleNamespace(
+        quiz_attempt=large_feed,
+        quiz=spark.range(5).selectExpr("id as quiz_id", "1L as module_id", "100 as max_score"),
+        course_module=spark.sql("select 1L as module_id, 1L as course_id, 1 as sequence"),
+        course=spark.sql("select 1L as course_id, 1L as instructor_id"),
+        enrollment=spark.sql("select 1L as student_id, 1L as course_id, timestamp_ntz'2024-04-01' as enrolled_at"))
+
+
+def _recorded(monkeypatch, module, name):
+    """The shuffle partitions in force at each call of a function that writes."""
+    seen, write = [], getattr(module, name)
+
+    def recording(*args, **kwargs):
+        seen.append(int(jobs.SparkSession.active().conf.get(SHUFFLES)))
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, recording)
+    return seen
+
+
+def test_facts_are_joined_and_sorted_in_small_tasks(spark, platform, monkeypatch):
+    seen, before = _recorded(monkeypatch, keys, "materialize"), spark.conf.get(SHUFFLES)
+    versions = spark.sql("select 1L as course_id, 1L as course_key, date'2000-01-01' as effective_date, cast(null as date) as end_date")
+    fact = loads.load_fact_quiz_attempt(platform.quiz_attempt, platform.quiz, platform.course_module, platform.course, versions)
+    assert fact.count() == 4000
+    assert seen == [40] and spark.conf.get(SHUFFLES) == before
