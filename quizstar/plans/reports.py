@@ -15,6 +15,7 @@ from quizstar.functions.dates import date_of_key, time_band
 from quizstar.functions.exact import exact_mean, exact_pct, exact_ratio, exact_round
 from quizstar.operators.keys import competition_rank
 from quizstar.plans.warehouse import Warehouse
+from quizstar.session import partitions_for
 
 ALL_CATEGORIES = "ALL CATEGORIES"
 ALL_QUARTERS = "ALL QUARTERS"
@@ -466,8 +467,12 @@ def quiz_difficulty(wh: Warehouse) -> DataFrame:
 
 
 def attempt_score_gain(wh: Warehouse) -> DataFrame:
-    """Mean score change from attempt number n - 1 to n at the same quiz."""
-    values = wh.fact_quiz_attempt.groupBy("student_key", "quiz_key", "attempt_number").agg(
+    """Mean score change from attempt number n - 1 to n at the same quiz.
+
+    Facts are dealt out by student and quiz once, which serves both the means and the order.
+    """
+    scores = wh.fact_quiz_attempt.select("student_key", "quiz_key", "attempt_number", "score")
+    values = scores.repartition(partitions_for(scores), "student_key", "quiz_key").groupBy("student_key", "quiz_key", "attempt_number").agg(
         unrounded_mean(F.sum("score"), F.count(F.lit(1))).alias("v")
     )
     w = Window.partitionBy("student_key", "quiz_key").orderBy("attempt_number")

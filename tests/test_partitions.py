@@ -73,3 +73,11 @@ def test_facts_are_joined_and_sorted_in_small_tasks(spark, platform, monkeypatch
     fact = loads.load_fact_quiz_attempt(platform.quiz_attempt, platform.quiz, platform.course_module, platform.course, versions)
     assert fact.count() == 4000
     assert seen == [40] and spark.conf.get(SHUFFLES) == before
+
+
+def test_score_gain_deals_facts_out_once(large_feed, capsys):
+    """Means per attempt number and the steps between them need the same student's and quiz's rows."""
+    fact = large_feed.withColumnsRenamed({"student_id": "student_key", "quiz_id": "quiz_key"})
+    reports.attempt_score_gain(SimpleNamespace(fact_quiz_attempt=fact)).explain("simple")
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert re.findall(r"hashpartitioning\((student_key.*?)\)", plan) == ["student_key, quiz_key, 40"]
