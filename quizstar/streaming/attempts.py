@@ -11,12 +11,13 @@ checkpoint folder, so a stopped job restarts where it left off:
   take the newest rows per key.
 
 No watermark is set: the jobs must count rows however late they arrive, so state is
-kept per key (per category, per day, per attempt_id, per student) for the life of
+kept per key (per category, per day, per attempt_id, per group of students) for the life of
 the job; a RocksDB state store keeps that state off the JVM heap at scale.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import pandas as pd
@@ -152,7 +153,11 @@ SESSION_GAP_SECONDS = 30 * 60
 SESSION_SCHEMA = (
     "student_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, attempts bigint, quizzes bigint"
 )
-_SESSION_STATE = "starts array<bigint>, ends array<bigint>, attempts array<bigint>, quizzes array<array<bigint>>"
+_SESSION_STATE = (
+    "students array<bigint>, starts array<bigint>, ends array<bigint>, attempts array<bigint>, quizzes array<array<bigint>>"
+)
+#: Students share this many pieces of state, as a call for each student costs more than merging the sessions.
+SESSION_GROUPS = 1 << 15
 
 
 def merge_sessions(sessions: list[tuple[int, int, int, set[int]]], gap_seconds: int = SESSION_GAP_SECONDS) -> list[tuple[int, int, int, set[int]]]:
@@ -170,26 +175,33 @@ def merge_sessions(sessions: list[tuple[int, int, int, set[int]]], gap_seconds:
 
 
 def _update_sessions(key, batches, state):
-    """Merge a student's new attempts into the kept sessions and re-emit them."""
-    sessions = [(s, e, n, set(q)) for s, e, n, q in zip(*state.get)] if state.exists else []
+    """Merge new attempts into the kept sessions of their students, and re-emit those students' sessions."""
+    sessions, touched = defaultdict(list), set()
+    for student, start, end, attempts, quizzes in zip(*state.get) if state.exists else ():
+        sessions[student].append((start, end, attempts, set(quizzes)))
     for batch in batches:
-        # One batch at a time, so that a student's first load is never held whole.
-        new = [(int(m), int(m), 1, {q}) for m, q in zip(batch["micros"], batch["quiz_id"])]
-        sessions = merge_sessions(sessions + new)
-    starts, ends, attempts, quizzes = map(list, zip(*sessions))
-    state.update((starts, ends, attempts, [sorted(map(int, q)) for q in quizzes]))
-    yield pd.DataFrame({
-        "student_id": key[0], "session_start": pd.to_datetime(starts, unit="us"), "session_end": pd.to_datetime(ends, unit="us"),
+        # One batch at a time, so that a first load is never held whole.
+        new = defaultdict(list)
+        for student, micros, quiz in zip(*(batch[c].tolist() for c in ("student_id", "micros", "quiz_id"))):
+            new[student].append((micros, micros, 1, {quiz}))
+        for student, arrived in new.items():
+            sessions[student] = merge_sessions(sessions[student] + arrived)
+        touched |= new.keys()
+    students, starts, ends, attempts, quizzes = map(list, zip(*((s, *kept) for s in sessions for kept in sessions[s])))
+    state.update((students, starts, ends, attempts, [sorted(q) for q in quizzes]))
+    out = pd.DataFrame({
+        "student_id": students, "session_start": pd.to_datetime(starts, unit="us"), "session_end": pd.to_datetime(ends, unit="us"),
         "attempts": attempts, "quizzes": [len(q) for q in quizzes]})
+    yield out[out["student_id"].isin(touched)]
 
 
 def stream_student_sessions(feed: DataFrame, paths: StreamPaths) -> DataFrame:
     """Study sessions per student (gaps over thirty minutes split them).
 
-    Copies of an attempt are dropped by its id, which has state of its own. State per student
-    holds the sessions so far, not their attempts; a late attempt can join or merge them. Each
-    micro-batch re-emits the sessions of the students it touched, and readers keep each
-    student's newest emission.
+    Copies of an attempt are dropped by its id, which has state of its own. State holds the
+    sessions so far of a group of students, not their attempts; a late attempt can join or merge
+    them. Each micro-batch re-emits the sessions of the students it touched, and readers keep
+    each student's newest emission.
     """
     spark = feed.sparkSession
     use_rocksdb_state(spark)
@@ -197,8 +209,8 @@ def stream_student_sessions(feed: DataFrame, paths: StreamPaths) -> DataFrame:
     since = F.col("attempt_date") - F.lit("1970-01-01").cast("timestamp_ntz")
     micros = (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")
     rows = feed.where(F.col("attempt_date").isNotNull()).dropDuplicates(["attempt_id"]).select(
-        "student_id", "quiz_id", micros.alias("micros"))
-    sessions = rows.groupBy("student_id").applyInPandasWithState(
+        "student_id", "quiz_id", micros.alias("micros"), F.pmod(F.xxhash64("student_id"), F.lit(SESSION_GROUPS)).alias("students"))
+    sessions = rows.groupBy("students").applyInPandasWithState(
         _update_sessions, SESSION_SCHEMA, _SESSION_STATE, "append", GroupStateTimeout.NoTimeout
     )
     _run_to_end(

@@ -102,6 +102,20 @@ def test_sessions_merge_across_batches(spark, source):
     assert got == want
 
 
+def test_students_who_share_state_keep_their_own_sessions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "SESSION_GROUPS", 1)
+    paths = streams.StreamPaths(checkpoint=str(tmp_path / "ck"), output=str(tmp_path / "out"))
+    noon = dt.datetime(2024, 5, 1, 12)
+    for batch in ([(1, 1, 7, 0), (2, 2, 7, 10), (3, 1, 8, 50)], [(4, 1, 8, 25)]):
+        rows = [(i, student, quiz, noon + dt.timedelta(minutes=m), 50, 60, 1) for i, student, quiz, m in batch]
+        spark.createDataFrame(rows, SOURCE_SCHEMAS["quiz_attempt"]).write.mode("append").parquet(str(tmp_path / "feed"))
+        out = streams.stream_student_sessions(streams.attempt_feed(spark, str(tmp_path / "feed")), paths)
+    at = [noon + dt.timedelta(minutes=m) for m in (0, 10, 50)]
+    assert [tuple(r) for r in out.collect()] == [(1, at[0], at[2], 3, 2), (2, at[1], at[1], 1, 1)]
+    late = spark.read.parquet(f"{paths.output}/batch_id=1")
+    assert [r["student_id"] for r in late.collect()] == [1]
+
+
 def test_sessions_join_at_exactly_thirty_minutes():
     minute = 60_000_000
     attempts = [(at * minute, at * minute, 1, {quiz}) for at, quiz in ((61, 6), (0, 5), (30, 5))]
