@@ -81,3 +81,10 @@ def test_score_gain_deals_facts_out_once(large_feed, capsys):
     reports.attempt_score_gain(SimpleNamespace(fact_quiz_attempt=fact)).explain("simple")
     plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
     assert re.findall(r"hashpartitioning\((student_key.*?)\)", plan) == ["student_key, quiz_key, 40"]
+
+
+def test_streamed_facts_are_joined_in_small_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    seen = _recorded(monkeypatch, jobs.streams, "stream_fact_append")
+    jobs.stream_fact_append(spark, sf0001)
+    assert seen[0] > int(spark.conf.get(SHUFFLES))
