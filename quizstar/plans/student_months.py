@@ -9,7 +9,7 @@ from quizstar.functions.dates import cohort_label
 from quizstar.operators.scd2 import DEFAULT_INITIAL_DATE
 from quizstar.plans.catalog import unique_attempts
 from quizstar.plans.loads import PASS_MARK
-from quizstar.session import materialize
+from quizstar.session import materialize, shuffles_for
 from quizstar.sources.warehouse_store import publish, read_published
 
 FACT_STUDENT_MONTH = "fact_student_month"
@@ -64,6 +64,7 @@ def fact_student_month(activity: DataFrame) -> DataFrame:
 def load_fact_student_month(student: DataFrame, enrollment: DataFrame, quiz_attempt: DataFrame, root: str) -> DataFrame:
     """Replace the snapshot fact of the warehouse published under ``root`` and return it."""
     spark = student.sparkSession
-    activity = materialize(monthly_activity(student, enrollment, quiz_attempt), "student-activity")
-    publish(spark, root, {FACT_STUDENT_MONTH: fact_student_month(activity)}, lambda staged: [])
+    with shuffles_for(quiz_attempt):
+        activity = materialize(monthly_activity(student, enrollment, quiz_attempt), "student-activity")
+        publish(spark, root, {FACT_STUDENT_MONTH: fact_student_month(activity)}, lambda staged: [])
     return read_published(spark, root, (FACT_STUDENT_MONTH,))[FACT_STUDENT_MONTH]

@@ -75,6 +75,14 @@ def test_facts_are_joined_and_sorted_in_small_tasks(spark, platform, monkeypatch
     assert seen == [40] and spark.conf.get(SHUFFLES) == before
 
 
+def test_student_months_are_built_in_small_tasks(spark, platform, monkeypatch, tmp_path):
+    seen = [_recorded(monkeypatch, student_months, name) for name in ("materialize", "publish")]
+    student = spark.range(400).selectExpr("id as student_id", "date'2024-04-01' as signup_date")
+    months = student_months.load_fact_student_month(student, platform.enrollment, platform.quiz_attempt, str(tmp_path))
+    assert months.count() == 800
+    assert seen == [[40], [40]]
+
+
 def test_score_gain_deals_facts_out_once(large_feed, capsys):
     """Means per attempt number and the steps between them need the same student's and quiz's rows."""
     fact = large_feed.withColumnsRenamed({"student_id": "student_key", "quiz_id": "quiz_key"})
