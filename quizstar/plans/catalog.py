@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from quizstar.functions.dates import cohort_label
 from quizstar.functions.exact import exact_pct, exact_ratio
-from quizstar.session import materialize, partitions_for, ship_code_by_value
+from quizstar.session import materialize, partitions_for, ship_code_by_value, shuffles_for
 from quizstar.sources.tables import SourceTables
 
 ship_code_by_value()
@@ -110,7 +110,7 @@ def attempts_without_enrollment(src: SourceTables) -> DataFrame:
     path = quiz_courses(src.quiz, src.course_module).join(src.course.select("course_id"), "course_id", "left_semi")
     per_quiz = unique_attempts(src.quiz_attempt).groupBy("student_id", "quiz_id").agg(_n().alias("n"))
     per_pair = per_quiz.join(path, "quiz_id").groupBy("student_id", "course_id").agg(F.sum("n").alias("n"))
-    return (
+    per_course = (
         per_pair.join(enrolled, ["student_id", "course_id"], "left")
         .groupBy("course_id")
         .agg(
@@ -119,8 +119,9 @@ def attempts_without_enrollment(src: SourceTables) -> DataFrame:
                 "unenrolled_attempts"
             ),
         )
-        .orderBy("course_id")
     )
+    with shuffles_for(src.quiz_attempt):
+        return materialize(per_course, "course-attempts").orderBy("course_id")
 
 
 def top_quizzes_by_attempts(quiz_attempt: DataFrame, quiz: DataFrame, k: int = 20) -> DataFrame:

@@ -75,6 +75,12 @@ def test_facts_are_joined_and_sorted_in_small_tasks(spark, platform, monkeypatch
     assert seen == [40] and spark.conf.get(SHUFFLES) == before
 
 
+def test_unenrolled_attempts_are_counted_in_small_tasks(platform, monkeypatch):
+    seen = _recorded(monkeypatch, catalog, "materialize")
+    assert [tuple(r) for r in catalog.attempts_without_enrollment(platform).collect()] == [(1, 4000, 3990)]
+    assert seen == [40]
+
+
 def test_student_months_are_built_in_small_tasks(spark, platform, monkeypatch, tmp_path):
     seen = [_recorded(monkeypatch, student_months, name) for name in ("materialize", "publish")]
     student = spark.range(400).selectExpr("id as student_id", "date'2024-04-01' as signup_date")
