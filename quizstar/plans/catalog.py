@@ -260,13 +260,14 @@ DISTINCT_RSD = 0.01
 def approx_distinct_students_per_course(src: SourceTables, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct students per course from mergeable HyperLogLog++ sketches."""
     path = quiz_courses(src.quiz, src.course_module).join(src.course.select("course_id"), "course_id", "left_semi")
-    return (
+    estimates = (
         src.quiz_attempt.select("student_id", "quiz_id")
         .join(path, "quiz_id")
         .groupBy("course_id")
         .agg(F.approx_count_distinct("student_id", rsd).cast("double").alias("students_estimate"))
-        .orderBy("course_id")
     )
+    with shuffles_for(src.quiz_attempt):
+        return materialize(estimates, "course-students").orderBy("course_id")
 
 
 # A quiz is heavy when it draws at least this many percent of all attempt rows.

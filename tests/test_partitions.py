@@ -81,6 +81,13 @@ def test_unenrolled_attempts_are_counted_in_small_tasks(platform, monkeypatch):
     assert seen == [40]
 
 
+def test_distinct_students_are_estimated_in_small_tasks(platform, monkeypatch):
+    seen = _recorded(monkeypatch, catalog, "materialize")
+    (row,) = catalog.approx_distinct_students_per_course(platform).collect()
+    assert row["course_id"] == 1 and abs(row["students_estimate"] - 400) <= 20
+    assert seen == [40]
+
+
 def test_student_months_are_built_in_small_tasks(spark, platform, monkeypatch, tmp_path):
     seen = [_recorded(monkeypatch, student_months, name) for name in ("materialize", "publish")]
     student = spark.range(400).selectExpr("id as student_id", "date'2024-04-01' as signup_date")
