@@ -104,6 +104,13 @@ def test_score_gain_deals_facts_out_once(large_feed, capsys):
     assert re.findall(r"hashpartitioning\((student_key.*?)\)", plan) == ["student_key, quiz_key, 40"]
 
 
+def test_late_extract_moves_facts_in_small_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    seen = _recorded(monkeypatch, refreshes, "publish")
+    jobs.course_history_late_extract(spark, sf0001)
+    assert seen[-1] > int(spark.conf.get(SHUFFLES))
+
+
 def test_streamed_facts_are_joined_in_small_tasks(spark, sf0001, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     seen = _recorded(monkeypatch, jobs.streams, "stream_fact_append")
