@@ -165,7 +165,8 @@ def fact_quarterly_refresh(src: SourceTables, attempt_delivery: DataFrame, root:
                 F.lit(day).alias("snapshot_date"), "added", "restated",
                 (F.lit(rows) + F.col("added") - F.col("fact_rows")).alias("removed"), "fact_rows")).coalesce(1)
 
-        publish(spark, root, {FACT: fact, REFRESHES: with_refresh}, lambda staged: [])
+        with shuffles_for(attempts):
+            publish(spark, root, {FACT: fact, REFRESHES: with_refresh}, lambda staged: [])
         log = read_published(spark, root, (REFRESHES,))[REFRESHES]
         previous, rows = day, log.where(F.col("snapshot_date") == F.lit(day)).first()["fact_rows"]
     return log.orderBy("snapshot_date")
