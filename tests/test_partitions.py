@@ -116,3 +116,20 @@ def test_streamed_facts_are_joined_in_small_tasks(spark, sf0001, monkeypatch):
     seen = _recorded(monkeypatch, jobs.streams, "stream_fact_append")
     jobs.stream_fact_append(spark, sf0001)
     assert seen[0] > int(spark.conf.get(SHUFFLES))
+
+
+def _facts(feed):
+    """The attempts as facts, each quiz in a course of its own."""
+    return feed.selectExpr(
+        "attempt_id as attempt_key", "student_id as student_key", "quiz_id as quiz_key", "quiz_id as course_key",
+        "cast(20240501 + attempt_id % 20 as int) as date_key", "score", "100 as max_score", "attempt_number",
+        "cast(score >= 60 as int) as pass_flag")
+
+
+def _shuffle_keys(df, capsys):
+    df.explain("simple")
+    return re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out))
+
+
+def test_history_deals_facts_out_once(large_feed, capsys):
+    assert _shuffle_keys(models._history_features(_facts(large_feed), inclusive=False), capsys) == ["student_key"]
