@@ -133,3 +133,8 @@ def _shuffle_keys(df, capsys):
 
 def test_history_deals_facts_out_once(large_feed, capsys):
     assert _shuffle_keys(models._history_features(_facts(large_feed), inclusive=False), capsys) == ["student_key"]
+
+
+def test_retries_are_found_where_the_history_is(large_feed, capsys):
+    rows = models.retry_labels(models._history_features(_facts(large_feed), inclusive=True))
+    assert _shuffle_keys(rows, capsys) == ["student_key"]
