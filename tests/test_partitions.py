@@ -138,3 +138,20 @@ def test_history_deals_facts_out_once(large_feed, capsys):
 def test_retries_are_found_where_the_history_is(large_feed, capsys):
     rows = models.retry_labels(models._history_features(_facts(large_feed), inclusive=True))
     assert _shuffle_keys(rows, capsys) == ["student_key"]
+
+
+def test_ability_sweeps_leave_outcomes_where_they_are(large_feed, monkeypatch, capsys):
+    """Outcomes are dealt out to 40 tasks before the first sweep, and no sweep moves them again."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    plans = []
+
+    def stored(df, kind):
+        if kind == "ability/t":
+            df.explain("simple")
+            plans.append(re.sub(r"#\d+L?", "", capsys.readouterr().out))
+        return session.materialize(df, kind)
+
+    monkeypatch.setattr(models, "materialize", stored)
+    estimates = models.quiz_ability_difficulty(SimpleNamespace(fact_quiz_attempt=_facts(large_feed)))
+    assert estimates.count() == 405
+    assert {keys for plan in plans for keys in re.findall(r"hashpartitioning\((.*?)\)", plan)} == {"s, 40"}
