@@ -42,11 +42,15 @@ def visuals(summary: DataFrame) -> dict[str, DataFrame]:
 
 
 def disagreements(wh: Warehouse, summary: DataFrame) -> list[str]:
-    """Reports that return other rows from the summary than from the fact."""
+    """Reports that return other rows from the summary than from the fact.
+
+    Equal rows of both sides cancel out, so each report is made only once.
+    """
     wrong = []
     for name, served in visuals(summary).items():
         expected = getattr(reports, name)(wh)
-        if not (served.exceptAll(expected).isEmpty() and expected.exceptAll(served).isEmpty()):
+        both = served.withColumn("side", F.lit(1)).union(expected.withColumn("side", F.lit(-1)))
+        if not both.groupBy(*served.columns).agg(F.sum("side").alias("surplus")).where("surplus != 0").isEmpty():
             wrong.append(name)
     return wrong
 

@@ -39,6 +39,11 @@ def _by_course(fact: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def _dated(wh: Warehouse, *parts: str) -> DataFrame:
+    """Facts with parts of their date; grouped by quarter they leave far fewer rows to move than by day."""
+    return wh.fact_quiz_attempt.join(F.broadcast(wh.dim_date.select("date_key", *parts)), "date_key")
+
+
 def _or_total_of_nothing(groups: DataFrame) -> DataFrame:
     """The grouped rows or, without any, one row of NULLs that stands for the grand total.
 
@@ -79,11 +84,7 @@ def category_pass_rates(groups: DataFrame) -> DataFrame:
 
 def score_cube(wh: Warehouse) -> DataFrame:
     """Mean score over every grouping of historical category and quarter (CUBE)."""
-    per = (
-        _by_course(wh.fact_quiz_attempt, "date_key")
-        .join(wh.dim_course.select("course_key", "category"), "course_key")
-        .join(wh.dim_date.select("date_key", "quarter"), "date_key")
-    )
+    per = _by_course(_dated(wh, "quarter"), "quarter").join(wh.dim_course.select("course_key", "category"), "course_key")
     return category_quarter_means(per)
 
 
@@ -320,9 +321,8 @@ def _d38(c: str):
 def category_quarter_trend(wh: Warehouse) -> DataFrame:
     """Pass rate per category and quarter with the change from the previous quarter."""
     per = (
-        _by_course(wh.fact_quiz_attempt, "date_key")
+        _by_course(_dated(wh, "year", "quarter"), "year", "quarter")
         .join(wh.dim_course.select("course_key", "category"), "course_key")
-        .join(wh.dim_date.select("date_key", "year", "quarter"), "date_key")
         .groupBy("category", "year", "quarter")
         .agg(F.sum("n").alias("attempts"), F.sum("passed").alias("passed"))
         .withColumn("qidx", F.col("year") * 4 + F.col("quarter") - 1)

@@ -155,3 +155,12 @@ def test_ability_sweeps_leave_outcomes_where_they_are(large_feed, monkeypatch, c
     estimates = models.quiz_ability_difficulty(SimpleNamespace(fact_quiz_attempt=_facts(large_feed)))
     assert estimates.count() == 405
     assert {keys for plan in plans for keys in re.findall(r"hashpartitioning\((.*?)\)", plan)} == {"s, 40"}
+
+
+@pytest.mark.parametrize("report", [reports.score_cube, reports.category_quarter_trend])
+def test_quarterly_reports_do_not_move_rows_per_day(spark, large_feed, capsys, report):
+    wh = SimpleNamespace(
+        fact_quiz_attempt=_facts(large_feed), dim_course=spark.range(5).selectExpr("id as course_key", "'Art' as category"),
+        dim_date=spark.range(20).selectExpr("cast(20240501 + id as int) as date_key", "2024 as year", "2 as quarter"))
+    moved = _shuffle_keys(report(wh), capsys)
+    assert any("course_key" in keys for keys in moved) and not any("date_key" in keys for keys in moved)
